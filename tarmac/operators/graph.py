@@ -2,9 +2,12 @@
 
 Every algorithm keeps its state (frontier, ranks, labels) as a DataFrame and
 advances it with a join against the edge list and a grouped aggregate, so the
-work is spread over the cluster like any other shuffle.  Lineage is cut with
-``checkpoint()`` (into the session's checkpoint folder) so long iterations do
-not grow the plan without bound and a lost executor recomputes one round only.
+work is spread over the cluster like any other shuffle.  Each round's state is
+written as Parquet under the session's checkpoint folder and read back, which
+cuts the plan (a checkpointed DataFrame keeps its origin plan for statistics,
+which grows with every round) and means a lost executor recomputes one round
+only.  Round folders superseded by a later round are removed; they were made
+by the same run.
 """
 
 from __future__ import annotations
@@ -13,12 +16,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.lookup import small_enough
-from tarmac.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tarmac.session import new_work_dir
+
+
+class _Rounds:
+    """Writes round states to fresh folders; drops the ones no longer read."""
+
+    def __init__(self, spark, purpose: str):
+        self.spark = spark
+        self.root = new_work_dir(spark, purpose)
+        self.count = 0
+        self.live: dict[str, str] = {}
+
+    def cut(self, df: DataFrame, name: str) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/{name}-{self.count:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        previous = self.live.get(name)
+        self.live[name] = path
+        if previous is not None:
+            self._remove(previous)
+        return self.spark.read.parquet(path)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write without dropping the previous state of the same name."""
+        self.count += 1
+        path = f"{self.root}/{name}-{self.count:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
 
 
 def _maybe_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -35,8 +66,9 @@ def bfs_hops(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> Da
 
     ``edges`` has ``src``, ``dst``; returns ``node``, ``hops`` (0 for the start).
     """
-    edges = _maybe_broadcast(edges.select("src", "dst").distinct())
-    visited = _cut(start.select("node", F.lit(0).alias("hops")))
+    rounds = _Rounds(edges.sparkSession, "bfs")
+    edges = _maybe_broadcast(rounds.keep(edges.select("src", "dst").distinct(), "edges"))
+    visited = rounds.cut(start.select("node", F.lit(0).alias("hops")), "visited")
     frontier = visited
     for hop in range(1, max_rounds + 1):
         reached = (
@@ -45,65 +77,63 @@ def bfs_hops(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> Da
             .distinct()
             .join(visited, "node", "left_anti")
         )
-        frontier = _cut(reached.select("node", F.lit(hop).alias("hops")))
+        frontier = rounds.cut(reached.select("node", F.lit(hop).alias("hops")), "frontier")
         if frontier.isEmpty():
             break
-        visited = _cut(visited.unionByName(frontier))
+        visited = rounds.cut(visited.unionByName(frontier), "visited")
     return visited
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_rounds: int = 400,
+    tolerance: float = 1e-13,
+    max_rounds: int = 100,
+    steps_per_round: int = 20,
 ) -> DataFrame:
     """Random-surfer rank over distinct directed ``src -> dst`` edges.
 
-    Nodes without out-edges spread their rank evenly over all nodes; ranks sum
-    to 1.  Each round is one job: the previous round's ranks (a checkpoint) are
-    pushed along the edges and summed per target in one aggregate, where the
-    rank of nodes without out-edges is summed under a NULL target.  Iterates
-    until the L1 change of a round falls below ``tolerance``.  Returns ``node``,
-    ``rank``.
+    The rank ``r`` solves ``r = (1-d)/N + d * (M r + s(r)/N)`` where ``s(r)`` is the
+    rank held by nodes without out-edges and spread evenly over all nodes.  As the
+    spread is uniform, like the teleport term, ``r`` is the normalized fixed point
+    of ``x = 1/N + d * M x``, which needs no global sum per step: a step is one
+    join with the (broadcast) edge weights and one aggregate per target.
+    ``steps_per_round`` steps are chained in one job and written; iteration stops
+    when a round changes ``x`` by less than ``tolerance`` (relative L1).
+    Returns ``node``, ``rank`` summing to 1.
     """
-    edges = edges.select("src", "dst").distinct()
-    nodes = _cut(nodes_of(edges))
+    spark = edges.sparkSession
+    rounds = _Rounds(spark, "pagerank")
+    edges = rounds.keep(edges.select("src", "dst").distinct(), "edges")
+    nodes = rounds.keep(nodes_of(edges), "nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_degree = edges.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
-    weighted = _maybe_broadcast(_cut(edges.join(out_degree, "src").select("src", "dst", "w")))
-    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    teleport = (1.0 - damping) / n
+    weighted = _maybe_broadcast(rounds.keep(edges.join(out_degree, "src").select("src", "dst", "w"), "weighted"))
+    zero = nodes.select("node", F.lit(0.0).alias("share"))
+    x = rounds.cut(nodes.select("node", F.lit(1.0 / n).alias("x")), "x")
     for _ in range(max_rounds):
-        pushed = ranks.join(weighted, ranks["node"] == weighted["src"], "left").select(
-            F.col("dst").alias("target"),
-            F.when(F.col("src").isNull(), F.col("rank")).otherwise(F.col("rank") * F.col("w")).alias("share"),
-        )
-        inflow = pushed.groupBy("target").agg(F.sum("share").alias("inflow"))
-        spread = inflow.filter(F.col("target").isNull()).select(
-            F.lit(1).alias("__one"), (F.col("inflow") / F.lit(n)).alias("spread")
-        )
-        updated = (
-            ranks.join(inflow.withColumnRenamed("target", "node"), "node", "left")
-            .withColumn("__one", F.lit(1))
-            .join(F.broadcast(spread), "__one", "left")
-            .select(
-                "node",
-                (
-                    F.lit(teleport)
-                    + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.coalesce("spread", F.lit(0.0)))
-                ).alias("rank"),
-                F.col("rank").alias("__previous"),
+        current = x
+        for _ in range(steps_per_round):
+            pushed = current.join(weighted, current["node"] == weighted["src"]).select(
+                F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("share")
             )
-        )
-        updated = _cut(updated)
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("__previous")))).first()[0]
-        ranks = updated.drop("__previous")
-        if change is None or change < tolerance:
+            current = zero.unionByName(pushed).groupBy("node").agg(
+                (F.lit(1.0 / n) + F.lit(damping) * F.sum("share")).alias("x")
+            )
+        compared = current.join(x.withColumnRenamed("x", "__previous"), "node")
+        updated = rounds.cut(compared, "x")
+        totals = updated.agg(F.sum(F.abs(F.col("x") - F.col("__previous"))), F.sum("x")).first()
+        x = updated.select("node", "x")
+        if totals[0] is None or totals[0] <= tolerance * totals[1]:
             break
-    return ranks
+    total = x.agg(F.sum("x").alias("__total")).withColumn("__one", F.lit(1))
+    return (
+        x.withColumn("__one", F.lit(1))
+        .join(F.broadcast(total), "__one")
+        .select("node", (F.col("x") / F.col("__total")).alias("rank"))
+    )
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -112,8 +142,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     Min-label propagation over undirected edges until no label changes.
     """
     undirected = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = _cut(undirected)
-    labels = _cut(nodes_of(undirected).select("node", F.col("node").alias("component")))
+    rounds = _Rounds(edges.sparkSession, "components")
+    undirected = rounds.keep(undirected, "edges")
+    labels = rounds.cut(nodes_of(undirected).select("node", F.col("node").alias("component")), "labels")
     for _ in range(max_rounds):
         offered = (
             labels.join(undirected, labels["node"] == undirected["src"])
@@ -121,12 +152,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
             .groupBy("node")
             .agg(F.min("offer").alias("offer"))
         )
-        updated = _cut(
+        updated = rounds.cut(
             labels.join(offered, "node", "left").select(
                 "node",
                 F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
                 (F.col("offer") < F.col("component")).alias("changed"),
-            )
+            ),
+            "labels",
         )
         changed = not updated.filter(F.col("changed")).isEmpty()
         labels = updated.drop("changed")

@@ -19,8 +19,12 @@ COMPARED_FIELDS = [
 
 
 def snapshot_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The aircraft snapshot standardized like the change log, exact repeats dropped."""
-    return standardize(read_raw(spark, tables_dir, "aircraft"), AIRCRAFT_ATTRIBUTES).distinct()
+    """The aircraft snapshot standardized like the change log, exact repeats dropped.
+
+    Rows without an aircraft id identify no aircraft and are left out.
+    """
+    snapshot = standardize(read_raw(spark, tables_dir, "aircraft"), AIRCRAFT_ATTRIBUTES)
+    return snapshot.filter(F.col("aircraft_id").isNotNull()).distinct()
 
 
 def aircraft_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,7 +174,7 @@ SELECT DISTINCT {idt('aircraft_id')} AS aircraft_id, {code('tail_number')} AS ta
        {code('airline_code')} AS airline_code, {idt('manufacturer')} AS manufacturer, {idt('model')} AS model,
        try_cast(seat_capacity AS INTEGER) AS seat_capacity, {code('operational_status')} AS operational_status,
        {date_prefix('in_service_date')} AS in_service_date
-FROM aircraft
+FROM aircraft WHERE aircraft_id IS NOT NULL
 """
 
 _FIELDS = ["tail_number", "airline_code", "manufacturer", "model", "seat_capacity", "operational_status",

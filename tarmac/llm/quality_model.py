@@ -87,7 +87,9 @@ def train_markers(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     markers = {r["token"]: r["weight"] for r in rows}
     plain = sample.filter(~F.arrays_overlap("tokens", F.array(*map(F.lit, markers)).cast("array<string>")))
     bad_plain, all_plain = plain.agg(F.count_if("unwanted"), F.count(F.lit(1))).first()
-    return math.log((bad_plain + 0.5) / (all_plain - bad_plain + 1)), markers
+    log_odds = lambda some, rest: math.log((some + 0.5) / (rest + 1))
+    # That a text has no other marker speaks for it, but not so much that no single marker counts.
+    return max(log_odds(bad_plain, all_plain - bad_plain), log_odds(bad_docs, good_docs) - 3), markers
 
 
 def marker_evidence(text: str, start: float, markers: dict[str, float]) -> Column:

@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.keyed import latest
-from tarmac.operators.lookup import small_enough
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
@@ -47,7 +46,6 @@ def latest_at_or_before(
     obs_tiebreak: str,
     obs_columns: list[str],
     bucket_seconds: int = HOUR_SECONDS,
-    max_broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """``facts`` plus a struct column ``match`` holding ``obs_columns`` of the latest
     observation with ``obs_time <= fact_time`` (ties to the highest ``obs_tiebreak``),
@@ -111,8 +109,6 @@ def latest_at_or_before(
         .filter(F.col("__kind") == 0)
         .select("__key", "__bucket", "__carry")
     )
-    if small_enough(carried, max_broadcast_rows):
-        carried = F.broadcast(carried)
     joined = same_bucket.join(carried, ["__key", "__bucket"], "left")
     match = F.when(F.col("__at").isNotNull(), F.coalesce("__same", "__carry"))
     return joined.select(*fact_cols, match.alias("match"))

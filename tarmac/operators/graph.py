@@ -12,10 +12,11 @@ by the same run.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.lookup import small_enough
 from tarmac.session import new_work_dir
 
 
@@ -52,25 +53,21 @@ class _Rounds:
         fs.delete(hadoop_path, True)
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
-
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Distinct ``node`` values at either end of ``src``/``dst`` edges."""
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def bfs_hops(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Fewest directed edges from the ``node`` in ``start`` to every reachable node.
 
     ``edges`` has ``src``, ``dst``; returns ``node``, ``hops`` (0 for the start).
     """
     rounds = _Rounds(edges.sparkSession, "bfs")
-    edges = _maybe_broadcast(rounds.keep(edges.select("src", "dst").distinct(), "edges"))
+    edges = rounds.keep(edges.select("src", "dst").distinct(), "edges")
     visited = rounds.cut(start.select("node", F.lit(0).alias("hops")), "visited")
     frontier = visited
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         reached = (
             frontier.join(edges, frontier["node"] == edges["src"])
             .select(F.col("dst").alias("node"))
@@ -87,7 +84,7 @@ def bfs_hops(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> Da
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-10,
     max_rounds: int = 100,
     steps_per_round: int = 20,
 ) -> DataFrame:
@@ -97,7 +94,7 @@ def pagerank(
     rank held by nodes without out-edges and spread evenly over all nodes.  As the
     spread is uniform, like the teleport term, ``r`` is the normalized fixed point
     of ``x = 1/N + d * M x``, which needs no global sum per step: a step is one
-    join with the (broadcast) edge weights and one aggregate per target.
+    join with the edge weights and one aggregate per target.
     ``steps_per_round`` steps are chained in one job and written; iteration stops
     when a round changes ``x`` by less than ``tolerance`` (relative L1).
     Returns ``node``, ``rank`` summing to 1.
@@ -110,7 +107,7 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_degree = edges.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("w"))
-    weighted = _maybe_broadcast(rounds.keep(edges.join(out_degree, "src").select("src", "dst", "w"), "weighted"))
+    weighted = rounds.keep(edges.join(out_degree, "src").select("src", "dst", "w"), "weighted")
     zero = nodes.select("node", F.lit(0.0).alias("share"))
     x = rounds.cut(nodes.select("node", F.lit(1.0 / n).alias("x")), "x")
     for _ in range(max_rounds):
@@ -128,6 +125,8 @@ def pagerank(
         x = updated.select("node", "x")
         if totals[0] is None or totals[0] <= tolerance * totals[1]:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds * steps_per_round} steps")
     total = x.agg(F.sum("x").alias("__total")).withColumn("__one", F.lit(1))
     return (
         x.withColumn("__one", F.lit(1))
@@ -136,7 +135,7 @@ def pagerank(
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Weakly connected components: ``node``, ``component`` (smallest node in it).
 
     Min-label propagation over undirected edges until no label changes.
@@ -145,7 +144,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     rounds = _Rounds(edges.sparkSession, "components")
     undirected = rounds.keep(undirected, "edges")
     labels = rounds.cut(nodes_of(undirected).select("node", F.col("node").alias("component")), "labels")
-    for _ in range(max_rounds):
+    while True:
         offered = (
             labels.join(undirected, labels["node"] == undirected["src"])
             .select(F.col("dst").alias("node"), F.col("component").alias("offer"))

@@ -174,10 +174,10 @@ def point_in_time_weather_features(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_distinct_flights_by_airline_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct flights per departure date and airline (1% error)."""
+    """HyperLogLog estimate of distinct flights per departure date and airline (0.8% error, near exact for small groups)."""
     flights = _clean_flights(spark, tables_dir)
     return flights.groupBy(F.to_date("scheduled_departure_utc").alias("flight_date"), "airline_code").agg(
-        F.approx_count_distinct("flight_id", rsd=0.01).cast("double").alias("distinct_flights")
+        F.hll_sketch_estimate(F.hll_sketch_agg("flight_id", 14)).cast("double").alias("distinct_flights")
     )
 
 

@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.operators.keyed import deduplicate, latest
 from tarmac.operators.quality import rejected_rows, tag, valid_rows
@@ -44,8 +45,10 @@ class EpochStore:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop("epoch")
 
-    def read_with_epoch(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read_before(self, epoch: int, schema: StructType) -> DataFrame:
+        """Rows of earlier micro-batches; empty if none has finished a write."""
+        stored = self.spark.read.schema(StructType([*schema.fields, StructField("epoch", LongType())]))
+        return stored.parquet(self.path).filter(F.col("epoch") < epoch)
 
 
 def run_batches(
@@ -92,21 +95,23 @@ def clean_flights_table(clean: EpochStore) -> DataFrame:
 FIRST_ARRIVAL_ORDER = ["_ingested_at", "_source_file"]
 
 
-def first_arrivals(stream: DataFrame, emitted: EpochStore, checkpoint_dir: str) -> None:
+def first_arrivals(stream: DataFrame, emitted: EpochStore, checkpoint_dir: str, hourly: EpochStore | None = None) -> None:
     """Append-only output of the first valid arrival of each event id.
 
     Each batch keeps its own first row per id, then drops ids already emitted by
     an earlier batch (an anti join against the output so far), however late the
-    repeat arrives.
+    repeat arrives.  ``hourly`` also gets the batch's counts per hour and origin.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         valid = valid_rows(_tagged(batch, FLIGHTS), FLIGHTS.reason_column)
         firsts = deduplicate(valid, [FLIGHTS.key], FIRST_ARRIVAL_ORDER)
         if emitted.exists():
-            earlier = emitted.read_with_epoch().filter(F.col("epoch") < epoch).select(FLIGHTS.key)
+            earlier = emitted.read_before(epoch, firsts.schema).select(FLIGHTS.key)
             firsts = firsts.join(earlier, FLIGHTS.key, "left_anti")
         emitted.write(firsts, epoch)
+        if hourly is not None:
+            hourly.write(_hourly_counts(firsts), epoch)
 
     run_batches(stream, handle, checkpoint_dir)
 
@@ -114,47 +119,38 @@ def first_arrivals(stream: DataFrame, emitted: EpochStore, checkpoint_dir: str)
 # ------------------------------------------------------------------ event-time hourly counts
 
 
-def hourly_origin_counts(emitted_stream: DataFrame, counts: EpochStore, checkpoint_dir: str,
-                         lateness: str = "15 days") -> None:
-    """Hourly counts per origin from the first-arrival stream; rows up to ``lateness``
-    behind the newest event time still count.  Updated counts are written per batch."""
-    timed = emitted_stream.filter(F.col("event_time_utc").isNotNull()).withWatermark("event_time_utc", lateness)
-    per_hour = timed.groupBy("origin_airport", F.window("event_time_utc", "1 hour").alias("w")).agg(
+def _hourly_counts(flights: DataFrame) -> DataFrame:
+    timed = flights.filter(F.col("event_time_utc").isNotNull())
+    return timed.groupBy("origin_airport", F.date_trunc("hour", "event_time_utc").alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("delay_minutes") > 15).alias("delayed_events"),
-    ).select("origin_airport", F.col("w.start").alias("window_start"), "events", "delayed_events")
-    query = (
-        per_hour.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: counts.write(batch, epoch))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
 
 
-def latest_counts(counts: EpochStore, keys: list[str]) -> DataFrame:
-    """The newest count of each key: the row from the latest micro-batch that updated it."""
-    stored = counts.read_with_epoch()
-    best = latest(stored, keys, ["epoch"])
-    return best.drop("epoch")
+def summed_counts(counts: EpochStore, keys: list[str]) -> DataFrame:
+    """Totals per key over the partial counts of all micro-batches.
+
+    A batch stores what it adds, so a row counts however late it comes, and a
+    replayed batch replaces its own part only.
+    """
+    stored = counts.read()
+    return stored.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in stored.columns if c not in keys])
 
 
 # ------------------------------------------------------------------ latest row per key
 
 
-def keep_latest(stream: DataFrame, feed: Feed, keys: list[str], order: list[str], store: EpochStore,
-                checkpoint_dir: str) -> None:
-    """Upsert the best valid row per key (highest under ``order``) from each batch.
+def keep_valid(stream: DataFrame, feed: Feed, store: EpochStore, checkpoint_dir: str) -> None:
+    """Store each batch's valid rows, one per event id.
 
-    Each batch stores its own best row per key; reading takes the best over all
-    batches after settling repeated ids by the feed's survivor order.
+    Reading settles ids repeated across batches by the feed's survivor order and then
+    takes the latest row per key.  A batch's best row per key is not
+    enough: a later repeat may take it back.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         valid = valid_rows(_tagged(batch, feed), feed.reason_column)
-        best = latest(deduplicate(valid, [feed.key], feed.survivor_order), keys, order)
-        store.write(best, epoch)
+        store.write(deduplicate(valid, [feed.key], feed.survivor_order), epoch)
 
     run_batches(stream, handle, checkpoint_dir)
 
@@ -169,28 +165,24 @@ BAG_LATEST = (["bag_tag_id"], ["event_time_utc", "baggage_event_id"])
 
 
 def latest_weather_stream(stream: DataFrame, store: EpochStore, checkpoint_dir: str) -> None:
-    keep_latest(stream, WEATHER, *WEATHER_LATEST, store, checkpoint_dir)
+    keep_valid(stream, WEATHER, store, checkpoint_dir)
 
 
 def bag_status_stream(stream: DataFrame, store: EpochStore, checkpoint_dir: str) -> None:
-    keep_latest(stream, BAGGAGE, *BAG_LATEST, store, checkpoint_dir)
+    keep_valid(stream, BAGGAGE, store, checkpoint_dir)
 
 
 # ------------------------------------------------------------------ quarantine monitor
 
 
-def quarantine_monitor(stream: DataFrame, counts: EpochStore, checkpoint_dir: str, lateness: str = "1 hour") -> None:
-    """Quarantined rows per quarter hour of arrival and reason, updated as the stream advances."""
-    tagged = tag(silver.standardized_from(stream, FLIGHTS), FLIGHTS.rules(), FLIGHTS.reason_column)
-    rejected = rejected_rows(tagged, FLIGHTS.reason_column).withWatermark("_ingested_at", lateness)
-    per_window = rejected.groupBy(F.window("_ingested_at", "15 minutes").alias("w"), "quarantine_reason").agg(
-        F.count(F.lit(1)).alias("quarantined_rows")
-    ).select(F.col("w.start").alias("window_start"), "quarantine_reason", "quarantined_rows")
-    query = (
-        per_window.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: counts.write(batch, epoch))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def quarantine_monitor(stream: DataFrame, counts: EpochStore, checkpoint_dir: str) -> None:
+    """Quarantined rows per quarter hour of arrival and reason, as parts per micro-batch."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rejected = rejected_rows(_tagged(batch, FLIGHTS), FLIGHTS.reason_column)
+        per_window = rejected.groupBy(F.window("_ingested_at", "15 minutes").alias("w"), "quarantine_reason").agg(
+            F.count(F.lit(1)).alias("quarantined_rows")
+        )
+        counts.write(per_window.select(F.col("w.start").alias("window_start"), "quarantine_reason", "quarantined_rows"), epoch)
+
+    run_batches(stream, handle, checkpoint_dir)

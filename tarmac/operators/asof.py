@@ -49,7 +49,12 @@ def latest_at_or_before(
 ) -> DataFrame:
     """``facts`` plus a struct column ``match`` holding ``obs_columns`` of the latest
     observation with ``obs_time <= fact_time`` (ties to the highest ``obs_tiebreak``),
-    or NULL when there is none or the fact's key or time is NULL."""
+    or NULL when there is none or the fact's key or time is NULL.
+
+    Facts without a key or time are set aside first, as they would all meet in one task.
+    ``facts`` and ``observations`` are read several times; pass stored rows."""
+    findable = F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull()
+    aside, facts = facts.filter(~findable), facts.filter(findable)
     payload = F.struct(
         F.col(obs_time).alias("__t"), F.col(obs_tiebreak).alias("__id"), *(F.col(c) for c in obs_columns)
     )
@@ -96,7 +101,6 @@ def latest_at_or_before(
         facts.select(
             F.col(fact_key).alias("__key"), _bucket(F.col(fact_time), bucket_seconds).alias("__bucket")
         )
-        .filter(F.col("__key").isNotNull() & F.col("__bucket").isNotNull())
         .distinct()
         .select("__key", "__bucket", F.lit(0).alias("__kind"), F.lit(None).cast(per_bucket.schema["__obs"].dataType).alias("__obs"))
     )
@@ -110,8 +114,8 @@ def latest_at_or_before(
         .select("__key", "__bucket", "__carry")
     )
     joined = same_bucket.join(carried, ["__key", "__bucket"], "left")
-    match = F.when(F.col("__at").isNotNull(), F.coalesce("__same", "__carry"))
-    return joined.select(*fact_cols, match.alias("match"))
+    found = joined.select(*fact_cols, F.coalesce("__same", "__carry").alias("match"))
+    return found.unionByName(aside.withColumn("match", F.lit(None).cast(found.schema["match"].dataType)))
 
 
 def in_force_at(

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tarmac.functions import half_up_percent, half_up_ratio, whole_minutes_between
 from tarmac.operators.asof import in_force_at, latest_at_or_before
 from tarmac.operators.keyed import latest
+from tarmac.operators.sequence import with_neighbour
 from tarmac.plans import silver
 from tarmac.plans.feeds import DELAY_THRESHOLD_MINUTES, FLIGHTS, WEATHER
+from tarmac.session import checkpointed
 
 LATEST_STATUS_COLUMNS = [
     "flight_id", "event_id", "status", "delay_minutes", "event_time_utc", "airline_code",
@@ -37,13 +39,13 @@ def flight_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of consecutive status pairs within each flight's event sequence."""
     flights = _clean_flights(spark, tables_dir).filter(F.col("event_time_utc").isNotNull())
-    w = Window.partitionBy("flight_id").orderBy("event_time_utc", "event_id")
-    pairs = flights.select(
-        F.lag("status").over(w).alias("from_status"),
-        F.col("status").alias("to_status"),
-        (F.row_number().over(w) > 1).alias("has_previous"),
-    ).filter("has_previous")
-    return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transition_count"))
+    pairs = with_neighbour(
+        flights.select("flight_id", "event_time_utc", "event_id", "status"),
+        "flight_id", ["event_time_utc", "event_id"], F.to_date("event_time_utc"), ["status"], "before", previous=True,
+    ).filter(F.col("before").isNotNull())
+    return pairs.groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transition_count")
+    )
 
 
 def airline_daily_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,13 +122,16 @@ def delay_propagation_by_rotation(spark: SparkSession, tables_dir: str) -> DataF
     flights = latest_status_from(_clean_flights(spark, tables_dir)).filter(
         F.col("aircraft_id").isNotNull() & F.col("scheduled_departure_utc").isNotNull()
     )
-    w = Window.partitionBy("aircraft_id").orderBy("scheduled_departure_utc", "flight_id")
-    previous_departure = F.lag("scheduled_departure_utc").over(w)
-    return flights.select(
+    rotation = with_neighbour(
+        flights.select("flight_id", "aircraft_id", "scheduled_departure_utc", "delay_minutes"),
+        "aircraft_id", ["scheduled_departure_utc", "flight_id"], F.date_trunc("week", "scheduled_departure_utc"),
+        ["flight_id", "delay_minutes", "scheduled_departure_utc"], "before", previous=True,
+    )
+    return rotation.select(
         "flight_id", "aircraft_id", "scheduled_departure_utc", "delay_minutes",
-        F.lag("flight_id").over(w).alias("previous_flight_id"),
-        F.lag("delay_minutes").over(w).alias("previous_delay_minutes"),
-        whole_minutes_between(previous_departure, F.col("scheduled_departure_utc")).alias(
+        F.col("before.flight_id").alias("previous_flight_id"),
+        F.col("before.delay_minutes").alias("previous_delay_minutes"),
+        whole_minutes_between(F.col("before.scheduled_departure_utc"), F.col("scheduled_departure_utc")).alias(
             "minutes_since_previous_departure"
         ),
     )
@@ -134,7 +139,7 @@ def delay_propagation_by_rotation(spark: SparkSession, tables_dir: str) -> DataF
 
 def aircraft_version_at_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean flight event with the aircraft master-data version in force at departure."""
-    flights = _clean_flights(spark, tables_dir).select("event_id", "aircraft_id", "scheduled_departure_utc")
+    flights = checkpointed(_clean_flights(spark, tables_dir).select("event_id", "aircraft_id", "scheduled_departure_utc"))
     history = silver.aircraft_history(spark, tables_dir)
     matched = in_force_at(
         flights, history,
@@ -155,8 +160,8 @@ def aircraft_version_at_departure(spark: SparkSession, tables_dir: str) -> DataF
 
 def point_in_time_weather_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin weather as last observed at or before scheduled departure (no look-ahead)."""
-    flights = _clean_flights(spark, tables_dir).select("event_id", "origin_airport", "scheduled_departure_utc")
-    weather = silver.clean(spark, tables_dir, WEATHER)
+    flights = checkpointed(_clean_flights(spark, tables_dir).select("event_id", "origin_airport", "scheduled_departure_utc"))
+    weather = checkpointed(silver.clean(spark, tables_dir, WEATHER))
     readings = ["temperature_f", "wind_speed_mph", "visibility_miles", "precipitation_inches", "weather_severity"]
     matched = latest_at_or_before(
         flights, weather,

@@ -12,7 +12,9 @@ from tarmac.operators import graph, history
 from tarmac.operators.keyed import deduplicate, latest, surplus_rows
 from tarmac.operators.quality import Rule, split
 from tarmac.plans.feeds import FLIGHTS
-from tarmac.plans.silver import clean_from, rejected_from, standardized_from
+from tarmac.operators.asof import latest_at_or_before
+from tarmac.operators.sequence import with_neighbour
+from tarmac.plans.silver import clean_from, duplicates_from, rejected_from, standardized_from
 from tarmac.sources.catalog import publish
 
 
@@ -117,10 +119,33 @@ def test_scd2_delete_closes_and_reinsert_reopens(spark):
 def test_flight_rows_are_conserved(spark, tables):
     raw = spark.read.parquet(f"{tables}/odd/flight_events.parquet")
     std = standardized_from(raw, FLIGHTS)
-    valid_rows = std.count() - rejected_from(std, FLIGHTS).count()
+    repeats = duplicates_from(std, FLIGHTS).first()["surplus"]
     clean = clean_from(std, FLIGHTS)
     assert clean.count() == clean.select("event_id").distinct().count()
-    assert raw.count() == clean.count() + rejected_from(std, FLIGHTS).count() + (valid_rows - clean.count())
+    assert raw.count() == clean.count() + rejected_from(std, FLIGHTS).count() + repeats
+
+
+@pytest.mark.parametrize("previous", [False, True])
+def test_neighbours_across_parts_of_a_hot_key(spark, previous):
+    rng = random.Random(5)
+    rows = [("hot", rng.choice([None, *range(60)]), f"{i:03}") for i in range(200)]
+    rows += [("one", 7, "a"), ("two", 3, "a"), ("two", 59, "b"), (None, 1, "a"), (None, 2, "b")]
+    want = {}
+    for key in ("hot", "one", "two", None):
+        own = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, r[1] or 0, r[2]), reverse=previous)
+        want |= {row: (after[2] if after else None) for row, after in zip(own, [*own[1:], None])}
+    df = spark.createDataFrame(rows, "key string, at int, id string").repartition(5)
+    out = with_neighbour(df, "key", ["at", "id"], F.floor(F.col("at") / 10), ["id"], "near", previous)
+    assert out.count() == len(rows)
+    assert {(r.key, r.at, r.id): r.near and r.near.id for r in out.collect()} == want
+
+
+def test_facts_without_key_or_time_match_nothing(spark):
+    facts = spark.createDataFrame([(1, "A", 10), (2, "A", None), (3, None, 10), (4, "B", 10), (5, "A", 9000)], "id int, place string, s int")
+    seen = spark.createDataFrame([("A", 5, "x"), ("A", 11, "y"), (None, 1, "z")], "place string, s int, obs string")
+    timed = lambda df: df.withColumn("t", F.timestamp_seconds("s")).drop("s")
+    out = latest_at_or_before(timed(facts), timed(seen), "place", "t", "place", "t", "obs", ["obs"])
+    assert {r.id: r.match and r.match.obs for r in out.collect()} == {1: "x", 2: None, 3: None, 4: None, 5: "y"}
 
 
 def _brute_pagerank(edges, damping=0.85):

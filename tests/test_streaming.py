@@ -3,9 +3,13 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tarmac.plans.feeds import FLIGHTS, read_raw
+from tarmac.operators.keyed import latest
+from tarmac.plans import silver
+from tarmac.plans.baggage import BAG_STATUS_COLUMNS
+from tarmac.plans.feeds import BAGGAGE, FLIGHTS, WEATHER, read_raw
 from tarmac.session import configure
 from tarmac.streaming import jobs
 
@@ -41,3 +45,69 @@ def test_first_arrivals_restart_after_a_write_that_never_finished(spark, replay)
     assert emitted.read().count() == ids
     timed = emitted.read().filter("event_time_utc IS NOT NULL").count()
     assert jobs.summed_counts(hourly, ["origin_airport", "window_start"]).agg(F.sum("events")).first()[0] == timed
+
+
+@pytest.fixture
+def stopped_once(monkeypatch):
+    """The second micro-batch of a job fails once, after its rows are written and before progress is noted."""
+    write, stops = jobs.EpochStore.write, []
+
+    def stopping(store, df, epoch):
+        write(store, df, epoch)
+        if epoch == 1 and not stops:
+            stops.append(epoch)
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs.EpochStore, "write", stopping)
+    return stops
+
+
+def _restarted(job, stops):
+    with pytest.raises(StreamingQueryException):
+        job()
+    job()
+    job()
+    assert stops == [1]
+
+
+def _repeated(spark, tables, feed, folder):
+    """The feed's rows over three micro-batches; some ids come again with a later time, first in line or last."""
+    configure(spark)
+    raw = read_raw(spark, os.path.join(tables, "sf0.001"), feed.raw_table)
+    again = raw.filter(f"hash({feed.key}) % 10 = 0").withColumn(feed.event_time, F.lit("2030-01-01T00:00:00Z"))
+    early, late = again.withColumn("batch_id", F.lit(1).cast("bigint")), again.withColumn("batch_id", F.lit(9999999999).cast("bigint"))
+    parts = [late.filter(f"hash({feed.key}) % 20 = 0"), raw, early.filter(f"hash({feed.key}) % 20 != 0")]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(str(folder / "source"))
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(str(folder / "source"))
+    rows = parts[0].union(parts[1]).union(parts[2])
+    return silver.standardized_from(rows, feed), stream
+
+
+def _same_rows(got, want):
+    assert got.columns == want.columns
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_clean_flights_equal_the_batch_result_after_a_restart(spark, tables, tmp_path, stopped_once):
+    std, stream = _repeated(spark, tables, FLIGHTS, tmp_path)
+    clean, quarantine = (jobs.EpochStore(spark, str(tmp_path / name)) for name in ("clean", "quarantine"))
+    _restarted(lambda: jobs.clean_flights_upsert(stream, clean, quarantine, str(tmp_path / "progress")), stopped_once)
+    _same_rows(jobs.clean_flights_table(clean), silver.clean_from(std, FLIGHTS))
+    _same_rows(quarantine.read(), silver.rejected_from(std, FLIGHTS))
+
+
+@pytest.mark.parametrize(
+    "feed,job,order,columns",
+    [
+        (WEATHER, jobs.latest_weather_stream, jobs.WEATHER_LATEST, WEATHER.output_columns),
+        (BAGGAGE, jobs.bag_status_stream, jobs.BAG_LATEST, BAG_STATUS_COLUMNS),
+    ],
+    ids=["weather", "bags"],
+)
+def test_latest_rows_equal_the_batch_result_after_a_restart(spark, tables, tmp_path, stopped_once, feed, job, order, columns):
+    std, stream = _repeated(spark, tables, feed, tmp_path)
+    store = jobs.EpochStore(spark, str(tmp_path / "latest"))
+    _restarted(lambda: job(stream, store, str(tmp_path / "progress")), stopped_once)
+    _same_rows(jobs.latest_table(store, feed, *order, columns), latest(silver.clean_from(std, feed), *order).select(*columns))

@@ -6,8 +6,8 @@ entry points (deriving silver lazily from the raw tables).
 
 Scale notes: the summary is one partial+final aggregate.  Latest weather is a
 grouped max (partial aggregation, so a busy airport never lands whole in one
-task) and has one row per airport, so it is broadcast behind a size check.
-Routes are a fixed-size list, also broadcast behind the same check.
+task) and has one row per airport.  It and the route list are joined as adaptive
+execution chooses from their measured size.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import half_up_percent, half_up_ratio, whole_minutes_between
 from tarmac.operators.asof import in_force_at, latest_at_or_before
 from tarmac.operators.keyed import latest
+from tarmac.operators.overlap import overlapping_intervals
 from tarmac.operators.sequence import with_neighbour
 from tarmac.plans import silver
 from tarmac.plans.feeds import DELAY_THRESHOLD_MINUTES, FLIGHTS, WEATHER
@@ -137,6 +138,18 @@ def delay_propagation_by_rotation(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def aircraft_schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights whose aircraft is scheduled to fly another flight at the same time."""
+    flights = latest(_clean_flights(spark, tables_dir), ["flight_id"], ["event_time_utc", "event_id"]).filter(
+        "status != 'CANCELLED' AND aircraft_id IS NOT NULL AND scheduled_arrival_utc > scheduled_departure_utc"
+    )
+    conflicts = overlapping_intervals(
+        flights, "aircraft_id", "flight_id", "scheduled_departure_utc", "scheduled_arrival_utc",
+        part=lambda t: F.date_trunc("week", t),
+    )
+    return conflicts.withColumnsRenamed({"overlaps": "conflicting_flights", "first": "first_conflicting_flight_id"})
+
+
 def aircraft_version_at_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean flight event with the aircraft master-data version in force at departure."""
     flights = checkpointed(_clean_flights(spark, tables_dir).select("event_id", "aircraft_id", "scheduled_departure_utc"))

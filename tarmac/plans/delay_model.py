@@ -136,3 +136,35 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
     scored = _probability(PipelineModel.load(model_path).transform(_prepared(features)))
     return scored.select("event_id", "scheduled_departure_utc", F.col(LABEL).cast("int").alias("is_delayed"),
                          "delay_probability")
+
+
+def feature_shift_from(features: DataFrame, split_at: str = SPLIT_AT) -> DataFrame:
+    """Per model input: shares of NULLs before and from ``split_at``, and how far its values moved.
+
+    ``shift`` is 0 if every value is as frequent in both periods and 1 if they have none in
+    common.  Values are counted first, so a frequent one is a single row from then on.
+    """
+    inputs = CATEGORICAL + NUMERIC
+    # Adding zero makes one value of 0.0 and -0.0.
+    text = lambda c: F.col(c) if c in CATEGORICAL else (F.col(c).cast("double") + F.lit(0.0)).cast("string")
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), text(c).alias("value")) for c in inputs)))
+    early = F.col("scheduled_departure_utc") < F.to_timestamp(F.lit(split_at))
+    rows = features.filter("scheduled_departure_utc IS NOT NULL").select(early.alias("early"), values.alias("v"))
+    counts = checkpointed(rows.groupBy("v.feature", "v.value").agg(
+        F.count_if("early").alias("training"), F.count_if(~F.col("early")).alias("later")
+    ))
+    totals = counts.groupBy("feature").agg(F.sum("training").alias("all_training"), F.sum("later").alias("all_later"))
+    training, later = (F.try_divide(F.col(c), F.col(f"all_{c}")) for c in ("training", "later"))
+    of_nulls = lambda share: F.sum(F.when(F.col("value").isNull(), share).otherwise(share * 0))
+    shifts = counts.join(totals, "feature").groupBy("feature").agg(
+        of_nulls(training).alias("training_null_share"),
+        of_nulls(later).alias("later_null_share"),
+        (F.sum(F.abs(training - later)) / 2).alias("shift"),
+    )
+    names = features.sparkSession.createDataFrame([(c,) for c in inputs], "feature string")
+    return names.join(shifts, "feature", "left")
+
+
+def delay_feature_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model's inputs have moved since the training period."""
+    return feature_shift_from(gold.delay_features(spark, tables_dir))

@@ -81,13 +81,13 @@ END AS quarantine_reason
 FROM ({FLIGHTS_STANDARDIZED_SQL})
 """
 
-_FLIGHT_SURVIVOR = ["batch_id", "event_time_utc", "_ingested_at", "_source_file"] + [
+FLIGHT_SURVIVOR = ["batch_id", "event_time_utc", "_ingested_at", "_source_file"] + [
     c for c in FLIGHT_COLUMNS if c not in ("event_id", "batch_id", "event_time_utc", "_ingested_at", "_source_file")
 ]
 
 FLIGHTS_CLEAN_SQL = f"""
 SELECT {', '.join(FLIGHT_COLUMNS)} FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {order_nulls_last(_FLIGHT_SURVIVOR)}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {order_nulls_last(FLIGHT_SURVIVOR)}) AS rn
   FROM ({FLIGHTS_TAGGED_SQL}) WHERE quarantine_reason IS NULL
 ) WHERE rn = 1
 """

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tarmac.operators.keyed import deduplicate, latest
 from tarmac.operators.quality import rejected_rows, tag, valid_rows
 from tarmac.plans import silver
-from tarmac.plans.baggage import BAG_STATUS_COLUMNS
+from tarmac.plans.baggage import left_behind_from
 from tarmac.plans.feeds import BAGGAGE, FLIGHTS, WEATHER, Feed
 
 
@@ -155,9 +155,13 @@ def keep_valid(stream: DataFrame, feed: Feed, store: EpochStore, checkpoint_dir:
     run_batches(stream, handle, checkpoint_dir)
 
 
+def settled(store: EpochStore, feed: Feed) -> DataFrame:
+    """The feed's clean table, as far as the stream has come."""
+    return deduplicate(store.read(), [feed.key], feed.survivor_order)
+
+
 def latest_table(store: EpochStore, feed: Feed, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    settled = deduplicate(store.read(), [feed.key], feed.survivor_order)
-    return latest(settled, keys, order).select(*columns)
+    return latest(settled(store, feed), keys, order).select(*columns)
 
 
 WEATHER_LATEST = (["airport_code"], ["observation_time_utc", "weather_event_id"])
@@ -172,6 +176,18 @@ def bag_status_stream(stream: DataFrame, store: EpochStore, checkpoint_dir: str)
     keep_valid(stream, BAGGAGE, store, checkpoint_dir)
 
 
+# ------------------------------------------------------------------ left-behind bags
+
+
+def left_behind_alerts(flights: EpochStore, bags: EpochStore) -> DataFrame:
+    """Alerts that stand now, from the stores that ``keep_valid`` fills for flights and baggage.
+
+    They follow from what has arrived, in whatever order: a late scan or departure adds,
+    changes or withdraws an alert on the next read.
+    """
+    return left_behind_from(settled(flights, FLIGHTS), settled(bags, BAGGAGE))
+
+
 # ------------------------------------------------------------------ quarantine monitor
 
 

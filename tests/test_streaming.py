@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from oracle import compare
 from tarmac.operators.keyed import latest
 from tarmac.plans import silver
 from tarmac.plans.baggage import BAG_STATUS_COLUMNS
+from tarmac.plans.corrections_sql import LEFT_BEHIND_BAGS_SQL
 from tarmac.plans.feeds import BAGGAGE, FLIGHTS, WEATHER, read_raw
 from tarmac.session import configure
 from tarmac.streaming import jobs
@@ -111,3 +113,18 @@ def test_latest_rows_equal_the_batch_result_after_a_restart(spark, tables, tmp_p
     store = jobs.EpochStore(spark, str(tmp_path / "latest"))
     _restarted(lambda: job(stream, store, str(tmp_path / "progress")), stopped_once)
     _same_rows(jobs.latest_table(store, feed, *order, columns), latest(silver.clean_from(std, feed), *order).select(*columns))
+
+
+def test_left_behind_alerts_equal_the_batch_answer(spark, tables, tmp_path):
+    configure(spark)
+    tables_dir = os.path.join(tables, "odd")
+    stores = []
+    for feed in (FLIGHTS, BAGGAGE):
+        raw = read_raw(spark, tables_dir, feed.raw_table)
+        source = str(tmp_path / feed.name)
+        raw.repartition(3).write.parquet(source)
+        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(source)
+        stores.append(jobs.EpochStore(spark, str(tmp_path / f"{feed.name}-valid")))
+        jobs.keep_valid(stream, feed, stores[-1], str(tmp_path / f"{feed.name}-progress"))
+    ok, message = compare(jobs.left_behind_alerts(*stores), LEFT_BEHIND_BAGS_SQL, tables_dir)
+    assert ok, message

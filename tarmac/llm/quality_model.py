@@ -62,7 +62,7 @@ def train_markers(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     """
     chosen = labels.filter("unwanted IS NOT NULL").select(key, "unwanted").orderBy(F.xxhash64(key), key, "unwanted").limit(MOST_LABELS)
     distinct = F.udf(lambda t: sorted(tokens(t)), "array<string>", useArrow=True)
-    sample = docs.join(F.broadcast(chosen), key).select("unwanted", distinct(text).alias("tokens"))
+    sample = docs.select(key, text).join(F.broadcast(chosen), key).select("unwanted", distinct(text).alias("tokens"))
     sample = checkpointed(sample.distinct())  # copies of a text are no further evidence
     bad_docs, all_docs = sample.agg(F.count_if("unwanted"), F.count(F.lit(1))).first()
     good_docs = all_docs - bad_docs
@@ -103,14 +103,14 @@ def marker_evidence(text: str, start: float, markers: dict[str, float]) -> Colum
 
 
 def site_rates(judged: DataFrame, site: str, section: str) -> DataFrame:
-    """``site``, ``section``, and ``shift``: log odds of the section less those of the corpus.
+    """``__site``, ``__section``, and ``shift``: log odds of the section less those of the corpus.
 
     ``judged`` has ``chance``, each document's own.  A prior counts as so many documents as
     make the groups' spread what it is (the method of moments), 1 to 10,000.
     """
-    sections = judged.groupBy(site, section).agg(F.count(F.lit(1)).alias("docs"), F.sum("chance").alias("bad"))
+    sections = judged.groupBy(F.col(site).alias("__site"), F.col(section).alias("__section")).agg(F.count(F.lit(1)).alias("docs"), F.sum("chance").alias("bad"))
     sections = checkpointed(sections)
-    sites = sections.groupBy(site).agg(F.sum("docs").alias("site_docs"), F.sum("bad").alias("site_bad"))
+    sites = sections.groupBy("__site").agg(F.sum("docs").alias("site_docs"), F.sum("bad").alias("site_bad"))
     docs, bad, spread = sites.agg(
         F.sum("site_docs"), F.sum("site_bad"),
         F.sum(F.pow(F.col("site_bad") / F.col("site_docs"), 2) * F.col("site_docs")) / F.sum("site_docs"),
@@ -120,16 +120,17 @@ def site_rates(judged: DataFrame, site: str, section: str) -> DataFrame:
     prior = min(max(rate * (1 - rate) / variance - 1, 1.0), 10_000.0)
     site_rate = (F.col("site_bad") + prior * rate) / (F.col("site_docs") + prior)
     section_rate = (F.col("bad") + prior * site_rate) / (F.col("docs") + prior)
-    renamed = sites.withColumnRenamed(site, "__of_site")
-    return sections.join(renamed, sections[site].eqNullSafe(renamed["__of_site"])).select(
-        F.col(site).alias("__site"), F.col(section).alias("__section"), (F.log(section_rate / (1 - section_rate)) - math.log(rate / (1 - rate))).alias("shift")
+    renamed = sites.withColumnRenamed("__site", "__of_site")
+    return sections.join(renamed, F.col("__site").eqNullSafe(F.col("__of_site"))).select(
+        "__site", "__section", (F.log(section_rate / (1 - section_rate)) - math.log(rate / (1 - rate))).alias("shift")
     )
 
 
 def _verdict(judged: DataFrame, rates: DataFrame, site: str, section: str, chance: str, out: str) -> DataFrame:
-    odds = F.log(F.col(chance) / (1 - F.col(chance))) + F.coalesce("shift", F.lit(0.0))
-    joined = judged.join(rates, judged[site].eqNullSafe(rates["__site"]) & judged[section].eqNullSafe(rates["__section"]), "left")
-    return joined.withColumn(out, 1 / (1 + F.exp(-odds))).drop("__site", "__section", "shift")
+    names = of_site, of_section, shift = [free_name(judged, n) for n in ("__site", "__section", "__shift")]
+    odds = F.log(F.col(chance) / (1 - F.col(chance))) + F.coalesce(shift, F.lit(0.0))
+    same_section = F.col(site).eqNullSafe(F.col(of_site)) & F.col(section).eqNullSafe(F.col(of_section))
+    return judged.join(rates.toDF(*names), same_section, "left").withColumn(out, 1 / (1 + F.exp(-odds))).drop(*names)
 
 
 def keep_wanted(

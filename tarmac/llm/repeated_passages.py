@@ -146,9 +146,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window_words:
     the texts as given, not on what is left of them, so every copy of a passage goes.
     NULL texts have no words and become empty.  Every row gives one row, repeated rows
     and empty tables included.  Two windows count as equal if their 64-bit hashes are.
+    Columns that are already called ``n_words`` or ``n_removed`` stay; new ones get an underscore.
     """
     spark = docs.sparkSession
-    part, raw = free_name(docs, "__part"), free_name(docs, "__raw")
+    part, raw, n_words, n_removed = (free_name(docs, n) for n in ("__part", "__raw", "n_words", "n_removed"))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // (4 * PART_BYTES))
     row = F.monotonically_increasing_id()
@@ -183,10 +184,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window_words:
                 words = [w for w, g in zip(words, cut_words.tolist(), strict=True) if not g]
             left.append(b" ".join(words).decode())
             at += count
-        out = {text: pa.array(left, pa.string()), "n_words": pa.array(own.counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+        out = {text: pa.array(left, pa.string()), n_words: pa.array(own.counts, pa.int64()), n_removed: pa.array(removed, pa.int64())}
         return pa.table({c: out[c] if c in out else held.column(c) for c in schema.names})
 
-    schema = docs.withColumns({text: F.lit(""), "n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
+    schema = docs.withColumns({text: F.lit(""), n_words: F.lit(0).cast("bigint"), n_removed: F.lit(0).cast("bigint")}).schema
     anchors = _held_elsewhere(dealt.groupBy(part).applyInArrow(tell_anchors, told_schema), 4 * partitions)
     windows = _held_elsewhere(dealt.groupBy(part).cogroup(anchors.groupBy("part")).applyInArrow(tell_windows, told_schema), 4 * partitions)
     return dealt.groupBy(part).cogroup(windows.groupBy("part")).applyInArrow(cut, schema)

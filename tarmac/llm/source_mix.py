@@ -145,8 +145,9 @@ def plan_mix(
     return sized, checkpointed(_plan(sized, targets, most_repeats)), sizes, targets
 
 
-def _copies(order_key: Column) -> Column:
-    return F.col("whole") + (order_key <= F.col("last")).cast("int")
+def _copies(order_key: Column, plan: str = "") -> Column:
+    """How often a document is taken; ``plan`` is a prefix to the names of its pattern's plan."""
+    return F.col(f"{plan}whole") + (order_key <= F.col(f"{plan}last")).cast("int")
 
 
 def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", seed: int = 7, **options) -> DataFrame:
@@ -156,10 +157,10 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     own; NULL texts have no words, and whether they are taken changes no sum.
     """
     _, plan, _, _ = plan_mix(docs, F.array(source), text, key, seed, **options)
-    pattern, copies = free_name(docs, "__pattern"), free_name(docs, "__copies")
-    plan = F.broadcast(plan.withColumnRenamed("pattern", pattern))
+    pattern, copies, planned = (free_name(docs, n) for n in ("__pattern", "__copies", "__planned"))
+    plan = F.broadcast(plan.select(F.col("pattern").alias(pattern), F.struct("whole", "last").alias(planned)))
     counted = docs.withColumn(pattern, F.array(source)).join(plan, pattern)
-    repeated = counted.withColumn(copies, F.explode(F.array_repeat(F.lit(1), _copies(_order_key(key, seed)))))
+    repeated = counted.withColumn(copies, F.explode(F.array_repeat(F.lit(1), _copies(_order_key(key, seed), f"{planned}."))))
     return repeated.select(*[docs[c] for c in docs.columns])
 
 

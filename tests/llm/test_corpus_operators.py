@@ -216,3 +216,33 @@ def test_empty_tables_give_empty_results(documents, spark):
         quality_model.quality_report(empty, labels),
     ):
         assert result.count() == 0
+
+
+def _keeps_columns(name):
+    labels = "doc_id long, unwanted boolean"
+    return {
+        "rejects": lambda docs, items: quality_model.keep_wanted(docs, docs.sparkSession.createDataFrame([(1, True), (2, False), (None, None)], labels)),
+        "near_duplicates": lambda docs, items: simhash.drop_near_duplicates(docs),
+        "benchmark": lambda docs, items: decontamination.remove_benchmark_passages(docs, items),
+        "mix": lambda docs, items: source_mix.mix_sources(docs),
+        "shards": lambda docs, items: sharding.assign_shards(docs, shards=3),
+        "secrets": lambda docs, items: secret_scan.find_secrets(docs),
+        "passages": lambda docs, items: repeated_passages.remove_repeated_passages(docs),
+    }[name]
+
+
+@pytest.mark.parametrize("name", ["rejects", "near_duplicates", "benchmark", "mix", "shards", "secrets", "passages"])
+def test_other_columns_of_documents_stay_whatever_their_names(documents, spark, name):
+    """NULLs in every column, repeated rows, and columns called like those the operators make."""
+    clashing = [
+        "unwanted", "chance", "shift", "__site", "__section", "whole", "last", "pattern", "copies", "__planned", "order_key", "size",
+        "shard", "cell", "n_words", "n_removed", "__part", "__raw", "fingerprint", "component_id", "node", "root",
+        "benchmark_spans", "benchmark_words", "secret_spans", "__known", "__found", "item_id", "rank", "value",
+    ]
+    rows = [(None, None, None, None, None), (None, "a b c", None, None, 5), (7, "d e f", "en", None, None)]
+    docs = documents(TEXTS).union(documents(TEXTS[:2])).union(spark.createDataFrame(rows, documents([]).schema))
+    items = spark.createDataFrame([(None, PASSAGE), (2, None)], "item_id long, text string")
+    plain = _keeps_columns(name)(docs, items)
+    wide = _keeps_columns(name)(docs.withColumns({c: F.lit(c) for c in clashing}), items)
+    assert sorted(map(str, wide.select(docs.columns).collect())) == sorted(map(str, plain.select(docs.columns).collect()))
+    assert wide.select(clashing).distinct().collect() == [tuple(clashing)]

@@ -83,6 +83,7 @@ def bfs_hops(edges: DataFrame, start: DataFrame) -> DataFrame:
 
 def pagerank(
     edges: DataFrame,
+    nodes: DataFrame | None = None,
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 100,
@@ -97,12 +98,13 @@ def pagerank(
     join with the edge weights and one aggregate per target.
     ``steps_per_round`` steps are chained in one job and written; iteration stops
     when a round changes ``x`` by less than ``tolerance`` (relative L1).
+    ``nodes`` lists the nodes where some may have no edge; by default it is those of ``edges``.
     Returns ``node``, ``rank`` summing to 1.
     """
     spark = edges.sparkSession
     rounds = _Rounds(spark, "pagerank")
     edges = rounds.keep(edges.select("src", "dst").distinct(), "edges")
-    nodes = rounds.keep(nodes_of(edges), "nodes")
+    nodes = rounds.keep(nodes_of(edges) if nodes is None else nodes, "nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
@@ -135,15 +137,16 @@ def pagerank(
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Weakly connected components: ``node``, ``component`` (smallest node in it).
 
-    Min-label propagation over undirected edges until no label changes.
+    Min-label propagation over undirected edges until no label changes.  ``nodes`` as in ``pagerank``.
     """
     undirected = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     rounds = _Rounds(edges.sparkSession, "components")
     undirected = rounds.keep(undirected, "edges")
-    labels = rounds.cut(nodes_of(undirected).select("node", F.col("node").alias("component")), "labels")
+    nodes = nodes_of(undirected) if nodes is None else nodes
+    labels = rounds.cut(nodes.select("node", F.col("node").alias("component")), "labels")
     while True:
         offered = (
             labels.join(undirected, labels["node"] == undirected["src"])

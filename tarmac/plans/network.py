@@ -12,11 +12,20 @@ from tarmac.plans.feeds import FLIGHTS, read_raw
 from tarmac.session import configure
 
 
-def route_edges(routes_raw: DataFrame) -> DataFrame:
-    """Distinct directed airport pairs of the route list; NULL ends and self-loops skipped."""
-    edges = routes_raw.select(
+def _route_ends(routes_raw: DataFrame) -> DataFrame:
+    return routes_raw.select(
         normalize_code("origin_airport").alias("src"), normalize_code("destination_airport").alias("dst")
     )
+
+
+def route_airports(routes_raw: DataFrame) -> DataFrame:
+    """Airports at either end of a listed route, also if its other end is not known."""
+    return graph.nodes_of(_route_ends(routes_raw)).filter("node IS NOT NULL")
+
+
+def route_edges(routes_raw: DataFrame) -> DataFrame:
+    """Distinct directed airport pairs of the route list; NULL ends and self-loops skipped."""
+    edges = _route_ends(routes_raw)
     return edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
 
 
@@ -40,14 +49,16 @@ def route_network_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-surfer rank of each airport (damping 0.85) on the route network."""
     configure(spark)
-    ranks = graph.pagerank(route_edges(read_raw(spark, tables_dir, "routes")), damping=0.85)
+    routes = read_raw(spark, tables_dir, "routes")
+    ranks = graph.pagerank(route_edges(routes), route_airports(routes), damping=0.85)
     return ranks.select(F.col("node").alias("airport_code"), F.col("rank").alias("rank_score"))
 
 
 def airport_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of airports, direction ignored, with their size."""
     configure(spark)
-    labels = graph.connected_components(route_edges(read_raw(spark, tables_dir, "routes")))
+    routes = read_raw(spark, tables_dir, "routes")
+    labels = graph.connected_components(route_edges(routes), route_airports(routes))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("airport_code"), F.col("component").alias("component_id"), "component_size"

@@ -11,6 +11,7 @@ from tarmac.functions import half_up_percent, half_up_ratio, parse_date_prefix,
 from tarmac.operators import graph, history
 from tarmac.operators.keyed import deduplicate, latest, surplus_rows
 from tarmac.operators.quality import Rule, split
+from tarmac.plans import network
 from tarmac.plans.feeds import FLIGHTS
 from tarmac.operators.asof import latest_at_or_before
 from tarmac.operators.sequence import with_neighbour
@@ -148,8 +149,8 @@ def test_facts_without_key_or_time_match_nothing(spark):
     assert {r.id: r.match and r.match.obs for r in out.collect()} == {1: "x", 2: None, 3: None, 4: None, 5: "y"}
 
 
-def _brute_pagerank(edges, damping=0.85):
-    nodes = sorted({a for a, b in edges} | {b for a, b in edges})
+def _brute_pagerank(edges, lonely, damping=0.85):
+    nodes = sorted({a for a, b in edges} | {b for a, b in edges} | {lonely})
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
     out = {a: [b for x, b in edges if x == a] for a in nodes}
@@ -170,16 +171,17 @@ def _brute_pagerank(edges, damping=0.85):
 def test_graph_walks_match_brute_force(spark):
     edges = [("A", "B"), ("B", "C"), ("C", "A"), ("C", "D"), ("E", "F"), ("G", "A")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    ranks = {r.node: r.rank for r in graph.pagerank(df).collect()}
-    want = _brute_pagerank(edges)
+    nodes = network.route_airports(spark.createDataFrame([*edges, ("Z", None), (None, None)], "origin_airport string, destination_airport string"))
+    ranks = {r.node: r.rank for r in graph.pagerank(df, nodes).collect()}
+    want = _brute_pagerank(edges, "Z")
     assert ranks.keys() == want.keys()
     for k in want:
         assert ranks[k] == pytest.approx(want[k], abs=1e-9)
     start = spark.createDataFrame([("A",)], "node string")
     hops = {r.node: r.hops for r in graph.bfs_hops(df, start).collect()}
     assert hops == {"A": 0, "B": 1, "C": 2, "D": 3}
-    comps = {r.node: r.component for r in graph.connected_components(df).collect()}
-    assert comps == {"A": "A", "B": "A", "C": "A", "D": "A", "G": "A", "E": "E", "F": "E"}
+    comps = {r.node: r.component for r in graph.connected_components(df, nodes).collect()}
+    assert comps == {"A": "A", "B": "A", "C": "A", "D": "A", "G": "A", "E": "E", "F": "E", "Z": "Z"}
 
 
 def test_publish_replaces_rows_and_schema(spark):

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tarmac.llm.text import checkpointed
+from tarmac.llm.text import checkpointed, free_name
 
 MOST_BITS = 3
 
@@ -104,6 +104,15 @@ def components(pairs: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b")).distinct()
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint``, the ``root`` of those it is linked to, and the least ``first`` of its own rows."""
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    roots = components(close_pairs(distinct.select("fingerprint"), max_bits))
+    return distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id among linked documents.
 
@@ -111,25 +120,29 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     any other.  Rows without an id take part; a group of only such rows has component NULL.
     """
     prints = checkpointed(with_fingerprints(docs, text, shingle_words, [doc_id]))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")))
-    roots = components(close_pairs(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(prints, F.col(doc_id), max_bits)
+    ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(ids, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(doc_id, "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
     """One row of each group of near-duplicates, the one with the smallest id, in the columns of ``docs``.
 
-    Ids tell documents apart: of rows with the same id one stays, and rows without an
-    id stay, as one row, only if they are linked to no row with an id.
+    Id and text together tell rows apart, so documents without an id, or with the same
+    one, stay if their texts differ enough.  A row without an id stands for its group only
+    if none has one.  Of rows with the same id and text any one stays.
     """
-    found = near_duplicates(docs, text, doc_id, **options)
-    chosen = found.select(F.col("component_id").alias("__chosen")).distinct()
-    return docs.join(chosen, docs[doc_id].eqNullSafe(chosen["__chosen"]), "left_semi").dropDuplicates([doc_id])
+    digest = free_name(docs, "__digest")
+    keyed = docs.withColumn(digest, F.sha2(F.col(text).cast("binary"), 256))
+    prints = with_fingerprints(keyed, text, shingle_words, [doc_id, digest])
+    first = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(digest).alias("digest"))
+    chosen = _rooted(prints, first, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    chosen = chosen.select(F.col("first.id").alias("__chosen_id"), F.col("first.digest").alias("__chosen_digest"))
+    same = keyed[doc_id].eqNullSafe(chosen["__chosen_id"]) & keyed[digest].eqNullSafe(chosen["__chosen_digest"])
+    return keyed.join(chosen, same, "left_semi").dropDuplicates([doc_id, digest]).drop(digest)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

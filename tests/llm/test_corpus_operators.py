@@ -169,6 +169,16 @@ def test_simhash_links_every_close_pair(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in found.values()})
 
 
+def test_near_duplicates_without_an_id_of_their_own_stay_if_their_texts_differ(spark):
+    rows = [(None, PROSE[i]) for i in range(10)] + [(7, PROSE[i]) for i in range(8, 20)] + [(3, PROSE[19]), (None, None), (None, PROSE[0])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    alone = simhash.near_duplicates(spark.createDataFrame(list(enumerate(dict.fromkeys(t for _, t in rows))), "doc_id long, text string"))
+    found = [tuple(r) for r in kept.collect()]
+    assert len(found) == len({r.component_id for r in alone.collect()}) > 15
+    owners = {t: i for i, t in found}
+    assert (owners[PROSE[8]], owners[PROSE[19]]) == (7, 3)
+
+
 def test_mix_meets_targets_and_repeats_little(documents):
     docs = documents([f"a b {i}" for i in range(900)], source="a").union(documents(["c d"] * 300, 1000, source=None)).union(documents([None], 5000, source="b"))
     rows = source_mix.mix_report(docs).collect()

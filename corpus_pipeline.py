@@ -19,7 +19,7 @@ from tarmac.session import new_work_dir
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier takes for low quality or toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return quality_model.keep_wanted(docs, labels.select("doc_id", quality_model.unwanted(labels).alias("unwanted")))
+    return quality_model.keep_wanted(docs, quality_model.known_faults(labels))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Loose patterns propose candidate spans: mail addresses, IP addresses, card and p
 numbers.  Three labelers vote on each candidate or abstain:
 
 * form: does it pass the strict rules of its kind (parts, length, check digit)?
-* gazetteer: is its domain ending, network, card issuer or country code a known one?
+* gazetteer: is its domain ending, network, card issuer, country or area code a known one?
 * context: does a word such as "call" or "version" stand just before it?
 
 No candidate has a true label.  Expectation-maximisation finds, for each kind, how
@@ -34,7 +34,7 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 NUMBER = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NATIONAL = r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
+NATIONAL = r"(?<![0-9+.-])(?:\([0-9]{3}\)|[0-9]{3})[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![.-]?[0-9])"
 
 #: Top-level domains in everyday use, and those reserved for examples and tests.
 DOMAINS = "com org net edu gov io info biz de fr es it nl uk us ca au jp eu ch at".split()
@@ -42,6 +42,10 @@ DOMAINS = "com org net edu gov io info biz de fr es it nl uk us ca au jp eu ch a
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6)"
 #: First parts of IPv4 addresses that are private, local or reserved.
 RESERVED = r"^(0|10|127|22[4-9]|23[0-9]|24[0-9]|25[0-5])\."
+#: North American numbers: neither area nor exchange code starts with 0 or 1, and no exchange ends in 11.
+NATIONAL_FORM = r"^\(?[2-9][0-9]{2}\)?[\x20.-](?![2-9]11)[2-9]"
+#: Area codes that belong to nobody: service codes and those held back for later use.
+UNASSIGNED = r"^\(?([01]|[2-9]11|[2-9]9|37|96|555)"
 #: Words before personal data, and words before numbers that only look like it.
 CUES = {
     "email": r"(?i)(mail|contact|write|reach)[^\n]{0,12}$",
@@ -71,7 +75,7 @@ def _candidates(whole: Column) -> Column:
     """Structs ``kind``, ``start``, ``end``, ``base``, ``form``, ``known``, ``context``, ``shape``; votes are 1, 0 or -1."""
     vote = lambda yes, no=None: F.when(yes, 1).when(~yes if no is None else no, -1).otherwise(0)
 
-    def built(found: Column, kind: str, base, known) -> Column:
+    def built(found: Column, kind: str, base, known, form=None) -> Column:
         def one(m: Column) -> Column:
             before = F.substring(whole, F.greatest(m["start"].cast("int") - 23, F.lit(1)), F.least(m["start"].cast("int"), F.lit(24)))
             accepted = base(m["match"])
@@ -81,7 +85,7 @@ def _candidates(whole: Column) -> Column:
                 m["start"].alias("start"),
                 m["end"].alias("end"),
                 accepted.alias("base"),
-                vote(accepted).alias("form"),
+                vote(form(m["match"]) if form else accepted).alias("form"),
                 known(m["match"]).alias("known"),
                 vote(F.regexp_like(before, F.lit(CUES[kind])), F.regexp_like(before, F.lit(AGAINST))).alias("context"),
                 F.concat_ws(
@@ -102,7 +106,10 @@ def _candidates(whole: Column) -> Column:
         built(matches(whole, IP), "ip", parts_fit, lambda m: vote(~F.regexp_like(m, F.lit(RESERVED)))),
         built(matches(whole, NUMBER), "card", card, lambda m: vote(F.regexp_like(m, F.lit(ISSUERS)))),
         built(matches(whole, PHONE, holds="+"), "phone", phone, lambda m: vote(F.regexp_like(m, F.lit(r"^\+[1-9]")))),
-        built(matches(whole, NATIONAL), "phone", lambda m: F.lit(False), lambda m: F.lit(0)),
+        built(
+            matches(whole, NATIONAL), "phone", lambda m: F.lit(False), lambda m: vote(~F.regexp_like(m, F.lit(UNASSIGNED))),
+            lambda m: F.regexp_like(m, F.lit(NATIONAL_FORM)),
+        ),
     )
 
 

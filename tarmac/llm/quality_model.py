@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,9 +26,11 @@ from tarmac.llm.text import checkpointed, free_name
 
 MOST_LABELS = 20_000
 MOST_MARKERS = 5_000
-#: A marker stands in this share of the unwanted texts; the words of one text and its many
-#: altered copies do not.
+#: A marker stands in this share of the texts with one of the faults; the words of one text
+#: and its many altered copies do not.
 LEAST_SHARE = 0.01
+#: What a document can be unwanted for.
+FAULTS = ["low_quality", "toxic"]
 
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -54,21 +58,31 @@ def unwanted(labels: DataFrame) -> Column:
     return F.coalesce((labels["quality"] == 0) | (labels["toxic"] == 1), labels["quality"] == 0, labels["toxic"] == 1)
 
 
+def known_faults(labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key``, ``unwanted`` and a boolean for each of ``FAULTS``, from ``quality`` and ``toxic`` (0 or 1)."""
+    return labels.select(key, unwanted(labels).alias("unwanted"), (F.col("quality") == 0).alias("low_quality"), (F.col("toxic") == 1).alias("toxic"))
+
+
 def train_markers(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[float, dict[str, float]]:
     """Log odds of being unwanted without any marker, and what each marker adds.
 
     ``labels`` has ``key`` and a boolean ``unwanted``; at most ``MOST_LABELS`` of them are
-    used, those with the least hash of their key.
+    used, those with the least hash of their key.  If it also has ``FAULTS``, a rare fault
+    has markers of its own, however many texts have another.
     """
-    chosen = labels.filter("unwanted IS NOT NULL").select(key, "unwanted").orderBy(F.xxhash64(key), key, "unwanted").limit(MOST_LABELS)
+    faults = ["unwanted", *[f for f in FAULTS if f in labels.columns]]
+    chosen = labels.filter("unwanted IS NOT NULL").select(key, *faults).orderBy(F.xxhash64(key), key, *faults).limit(MOST_LABELS)
     distinct = F.udf(lambda t: sorted(tokens(t)), "array<string>", useArrow=True)
-    sample = docs.select(key, text).join(F.broadcast(chosen), key).select("unwanted", distinct(text).alias("tokens"))
-    sample = checkpointed(sample.distinct())  # copies of a text are no further evidence
-    bad_docs, all_docs = sample.agg(F.count_if("unwanted"), F.count(F.lit(1))).first()
+    sample = docs.select(key, text).join(F.broadcast(chosen), key).select(*faults, distinct(text).alias("tokens"))
+    # Copies of a text are no further evidence.
+    sample = checkpointed(sample.groupBy("unwanted", "tokens").agg(*[F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in faults[1:]]))
+    all_docs, *with_fault = sample.agg(F.count(F.lit(1)), *[F.count_if(f) for f in faults]).first()
+    bad_docs = with_fault[0]
     good_docs = all_docs - bad_docs
-    counted = checkpointed(sample.select("unwanted", F.explode("tokens").alias("token")).groupBy("token").agg(
+    counted = checkpointed(sample.select(*faults, F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count_if("unwanted").alias("bad"),
         F.count_if(~F.col("unwanted")).alias("good"),
+        reduce(or_, [F.count_if(f) >= max(LEAST_SHARE * n, 1) for f, n in zip(faults, with_fault)]).alias("common"),
     ).filter("bad + good >= 5"))
     bad, good, both = F.col("bad"), F.col("good"), F.col("bad") + F.col("good")
     weight = F.log((bad + 0.5) / (bad_docs + 1)) - F.log((good + 0.5) / (good_docs + 1))
@@ -79,7 +93,7 @@ def train_markers(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     least = 2 * math.log(counted.count() + 1)
     rows = (
         counted.select("token", "bad", weight.alias("weight"), ratio.alias("ratio"))
-        .filter((F.col("weight") >= 1.5) & (F.col("ratio") >= least) & (bad >= LEAST_SHARE * bad_docs))
+        .filter((F.col("weight") >= 1.5) & (F.col("ratio") >= least) & F.col("common"))
         .orderBy(F.desc("ratio"), "token")
         .limit(MOST_MARKERS)
         .collect()

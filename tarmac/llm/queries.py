@@ -71,6 +71,5 @@ def passage_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each document is of low quality or toxic, and the verdict."""
-    labels = _table(spark, tables_dir, "labels")
-    labels = labels.select("doc_id", quality_model.unwanted(labels).alias("unwanted"))
+    labels = quality_model.known_faults(_table(spark, tables_dir, "labels"))
     return quality_model.quality_report(_table(spark, tables_dir, "documents"), labels)

@@ -90,14 +90,17 @@ def route_words(patterns: dict[tuple, int], targets: dict, most_repeats: int = 2
     return taken
 
 
-def _order_key(key: str, seed: int) -> Column:
-    """A document's place in the seeded order, 0 to 2**63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 1)
+def _order_key(key: str, text: str, seed: int) -> Column:
+    """A document's place in the seeded order, 0 to 2**63 - 1; only rows with the same key and text share one."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
 
 
 def _plan(sized: DataFrame, seed_targets: dict, most_repeats: int) -> DataFrame:
     """``pattern``, ``whole`` (copies of every document) and ``last`` (highest order key with one more).
 
+    If the cut falls among rows that share an order key, ``edge`` is that key and ``some``
+    the number of its rows with one more; otherwise they are NULL and 0.
+
     ``sized`` has ``pattern``, ``order_key`` and ``size``.
     """
     spark = sized.sparkSession
@@ -116,13 +119,22 @@ def _plan(sized: DataFrame, seed_targets: dict, most_repeats: int) -> DataFrame:
         .agg(F.min_by(F.struct("piece", (F.col("room") - F.col("total") + F.col("size")).alias("room")), "piece").alias("cut"))
         .select("pattern", "cut.piece", "cut.room")
     )
-    close = sliced.join(cut, ["pattern", "piece"]).groupBy("pattern", "piece", "room", "order_key").agg(F.sum("size").alias("size"))
+    close = sliced.join(cut, ["pattern", "piece"]).groupBy("pattern", "piece", "room", "order_key").agg(
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")
+    )
     before = F.sum("size").over(Window.partitionBy("pattern").orderBy("order_key")) - F.col("size")
-    taken_last = close.withColumn("before", before).filter(F.col("before") + F.col("size") / 2 <= F.col("room"))
-    last = taken_last.groupBy("pattern").agg(F.max("order_key").alias("last"))
+    # Rows that share an order key are equally long; one is taken if at least half of it fits.
+    fitting = F.floor((F.col("room") - F.col("before")) * F.col("rows") / F.col("size") + 0.5)
+    fitting = F.when(F.col("size") > 0, fitting).when(F.col("before") <= F.col("room"), F.col("rows")).otherwise(0)
+    counted = close.withColumn("before", before).withColumn("some", F.least(fitting, "rows"))
+    split = F.when(F.col("some") < F.col("rows"), F.struct("order_key", "some"))
+    last = counted.filter("some > 0").groupBy("pattern").agg(
+        F.max(F.when(F.col("some") == F.col("rows"), F.col("order_key"))).alias("last"), F.max(split).alias("split")
+    )
     before_piece = F.shiftleft("piece", 63 - SLICE_BITS) - 1
     return parts.join(cut.select("pattern", "piece"), "pattern", "left").join(last, "pattern", "left").select(
-        "pattern", "whole", F.coalesce("last", before_piece, F.lit(-1)).alias("last")
+        "pattern", "whole", F.coalesce("last", before_piece, F.lit(-1)).alias("last"),
+        F.col("split.order_key").alias("edge"), F.coalesce("split.some", F.lit(0)).alias("some"),
     )
 
 
@@ -136,7 +148,7 @@ def plan_mix(
     a document in several sources counts for each of them.
     """
     sized = checkpointed(docs.select(
-        F.col(key), F.array_sort(F.array_distinct(sources)).alias("pattern"), _order_key(key, seed).alias("order_key"),
+        F.col(key), F.array_sort(F.array_distinct(sources)).alias("pattern"), _order_key(key, text, seed).alias("order_key"),
         F.size(words(F.col(text))).cast("bigint").alias("size"),
     ))
     by_source = sized.select(F.explode("pattern").alias("source"), "size").groupBy("source").agg(F.sum("size").alias("size"))
@@ -145,23 +157,37 @@ def plan_mix(
     return sized, checkpointed(_plan(sized, targets, most_repeats)), sizes, targets
 
 
-def _copies(order_key: Column, plan: str = "") -> Column:
-    """How often a document is taken; ``plan`` is a prefix to the names of its pattern's plan."""
-    return F.col(f"{plan}whole") + (order_key <= F.col(f"{plan}last")).cast("int")
+def _with_copies(rows: DataFrame, plan: DataFrame, pattern: str, order_key: str, copies: str) -> DataFrame:
+    """``rows`` whose pattern is planned, and ``copies``, how often each is taken."""
+    names = of_pattern, planned, alike, before = [free_name(rows, n) for n in ("__of_pattern", "__planned", "__alike", "__before")]
+    one_more = lambda yes: F.col(f"{planned}.whole") + yes.cast("int")
+    parts = F.broadcast(plan.select(F.col("pattern").alias(of_pattern), F.struct("whole", "last", "edge", "some").alias(planned)))
+    joined = rows.join(parts, F.col(pattern) == F.col(of_pattern))
+    taken = joined.withColumn(copies, one_more(F.col(order_key) <= F.col(f"{planned}.last")))
+    if plan.filter("edge IS NOT NULL").isEmpty():
+        return taken.drop(*names)
+    # Equal rows are counted, not numbered one by one, so that a great many of them are no burden.
+    on_edge = F.coalesce(F.col(order_key) == F.col(f"{planned}.edge"), F.lit(False))
+    equal = joined.filter(on_edge).groupBy(*[joined[c] for c in joined.columns]).agg(F.count(F.lit(1)).alias(alike))
+    in_order = Window.partitionBy(of_pattern).orderBy(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])))
+    so_far = F.sum(alike).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(alike)
+    more = F.greatest(F.least(F.col(f"{planned}.some") - F.col(before), F.col(alike)), F.lit(0)).cast("int")
+    flags = F.concat(F.array_repeat(F.lit(True), more), F.array_repeat(F.lit(False), F.col(alike).cast("int") - more))
+    split = equal.withColumn(before, so_far).withColumn(copies, F.explode(flags)).withColumn(copies, one_more(F.col(copies)))
+    return taken.filter(~on_edge).drop(*names).union(split.drop(*names))
 
 
 def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", seed: int = 7, **options) -> DataFrame:
     """The mix, in the columns of ``docs``: a document taken twice has two rows.
 
-    Reruns agree, as the order depends on ``key`` and ``seed`` only.  NULL is a source of its
-    own; NULL texts have no words, and whether they are taken changes no sum.
+    Reruns agree, as the order depends on ``key``, ``text`` and ``seed`` only.  NULL is a source
+    of its own; NULL texts have no words, and whether they are taken changes no sum.
     """
     _, plan, _, _ = plan_mix(docs, F.array(source), text, key, seed, **options)
-    pattern, copies, planned = (free_name(docs, n) for n in ("__pattern", "__copies", "__planned"))
-    plan = F.broadcast(plan.select(F.col("pattern").alias(pattern), F.struct("whole", "last").alias(planned)))
-    counted = docs.withColumn(pattern, F.array(source)).join(plan, pattern)
-    repeated = counted.withColumn(copies, F.explode(F.array_repeat(F.lit(1), _copies(_order_key(key, seed), f"{planned}."))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    pattern, order_key, copies = (free_name(docs, n) for n in ("__pattern", "__order_key", "__copies"))
+    placed = docs.withColumn(pattern, F.array(source)).withColumn(order_key, _order_key(key, text, seed))
+    counted = _with_copies(placed, plan, pattern, order_key, copies)
+    return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies)))).drop(pattern, order_key, copies)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -169,5 +195,6 @@ def mix_report(docs: DataFrame) -> DataFrame:
     sized, plan, sizes, targets = plan_mix(docs, F.array("source"))
     rows = [([s], sizes[s], float(targets[s])) for s in sizes]
     sums = F.broadcast(docs.sparkSession.createDataFrame(rows, "pattern array<string>, source_size bigint, target double"))
-    taken = (F.col("size") * _copies(F.col("order_key"))).cast("bigint").alias("taken")
-    return sized.join(F.broadcast(plan), "pattern").join(sums, "pattern").select("doc_id", "size", "source_size", "target", taken)
+    taken = (F.col("size") * F.col("copies")).cast("bigint").alias("taken")
+    counted = _with_copies(sized, plan, "pattern", "order_key", "copies")
+    return counted.join(sums, "pattern").select("doc_id", "size", "source_size", "target", taken)

@@ -102,6 +102,15 @@ def test_personal_data_keeps_strict_forms_and_skips_others(documents):
     assert found[5].base_sha256 == digest("")
 
 
+def test_national_phone_numbers_are_added_beside_international_ones(documents):
+    # All numbers are made up for the test.
+    abroad = [f"{cue} +44 20 7946 {i:04}" for i in range(100) for cue in ("call", "or", "see")]
+    national = ["call (212) 555-7713", "call 212-555-7713.", "phone (415.555.2671)", "order 123-456-7890", "call 212-055-7713"]
+    found = by_id(personal_data.personal_data_report(documents([*national, *abroad, *["serial 123 045 6789"] * 20])))
+    assert [found[i].spans for i in range(5)] == ["phone:5:19", "phone:5:17", "phone:7:19", "", ""]
+    assert all(found[i].n_phone == (i >= 5) for i in range(305))
+
+
 def test_reliability_of_labelers_is_recovered():
     rng = np.random.default_rng(1)
     votes = collections.Counter()
@@ -191,6 +200,19 @@ def test_mix_meets_targets_and_repeats_little(documents):
     assert source_mix.mix_sources(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("text", ["'a b ' || id", "'a b c'"], ids=["different texts", "exact copies"])
+def test_mix_meets_targets_with_many_documents_of_one_id(spark, text):
+    docs = spark.range(900).selectExpr("if(id % 3 = 0, id, NULL) doc_id", f"{text} text", "if(id < 600, 'a', 'b') source")
+    rows = source_mix.mix_report(docs).collect()
+    taken = collections.Counter()
+    for r in rows:
+        taken[r.target] += r.taken
+    assert len(rows) == 900 and all(abs(taken[t] - t) <= 3 for t in taken)
+    mixed = source_mix.mix_sources(docs)
+    assert mixed.count() == sum(taken.values()) / 3
+    assert sorted(map(str, mixed.collect())) == sorted(map(str, source_mix.mix_sources(docs.repartition(5)).collect()))
+
+
 def test_repeated_passages_go_wherever_they_stand(documents):
     found = by_id(repeated_passages.remove_repeated_passages(documents(TEXTS)))
     windows = collections.Counter(tuple(words(t)[j : j + 35]) for t in TEXTS for j in range(len(words(t)) - 34))
@@ -211,6 +233,15 @@ def test_classifier_drops_unwanted_and_keeps_clean_documents(documents, spark):
     assert kept == {*range(len(good)), len(good) + len(bad), len(good) + len(bad) + 1}
 
 
+def test_a_rare_fault_has_markers_of_its_own(documents, spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    prose = [" ".join(random.choices(VOCABULARY, k=8)).translate(letters) for _ in range(3012)]
+    texts = [*prose[:1500], *[f"{p} !!!" for p in prose[1500:3000]], *[f"{p} horrid" for p in prose[3000:]]]
+    labels = spark.createDataFrame([(i, int(not 1500 <= i < 3000), int(i >= 3000)) for i in range(3012)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality_model.keep_wanted(documents(texts), quality_model.known_faults(labels)).collect()}
+    assert kept == set(range(1500))
+
+
 def test_empty_tables_give_empty_results(documents, spark):
     empty, items = documents(["x"]).limit(0), spark.createDataFrame([(1, "x y")], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, unwanted boolean")

@@ -75,7 +75,7 @@ def train_markers(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     distinct = F.udf(lambda t: sorted(tokens(t)), "array<string>", useArrow=True)
     sample = docs.select(key, text).join(F.broadcast(chosen), key).select(*faults, distinct(text).alias("tokens"))
     # Copies of a text are no further evidence.
-    sample = checkpointed(sample.groupBy("unwanted", "tokens").agg(*[F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in faults[1:]]))
+    sample = checkpointed(sample.groupBy(F.col("unwanted").alias("verdict"), "tokens").agg(*[F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in faults]))
     all_docs, *with_fault = sample.agg(F.count(F.lit(1)), *[F.count_if(f) for f in faults]).first()
     bad_docs = with_fault[0]
     good_docs = all_docs - bad_docs

@@ -192,13 +192,15 @@ def left_behind_alerts(flights: EpochStore, bags: EpochStore) -> DataFrame:
 
 
 def quarantine_monitor(stream: DataFrame, counts: EpochStore, checkpoint_dir: str) -> None:
-    """Quarantined rows per quarter hour of arrival and reason, as parts per micro-batch."""
+    """Quarantined rows per quarter hour of arrival and reason, as parts per micro-batch.
+
+    Rows without a time of arrival are counted under a NULL window, which ``F.window`` would drop.
+    """
+    arrived = F.unix_micros("_ingested_at")
+    window_start = F.timestamp_micros(arrived - F.pmod(arrived, F.lit(15 * 60 * 1_000_000))).alias("window_start")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rejected = rejected_rows(_tagged(batch, FLIGHTS), FLIGHTS.reason_column)
-        per_window = rejected.groupBy(F.window("_ingested_at", "15 minutes").alias("w"), "quarantine_reason").agg(
-            F.count(F.lit(1)).alias("quarantined_rows")
-        )
-        counts.write(per_window.select(F.col("w.start").alias("window_start"), "quarantine_reason", "quarantined_rows"), epoch)
+        counts.write(rejected.groupBy(window_start, "quarantine_reason").agg(F.count(F.lit(1)).alias("quarantined_rows")), epoch)
 
     run_batches(stream, handle, checkpoint_dir)

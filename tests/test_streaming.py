@@ -37,6 +37,19 @@ def test_monitor_counts_every_quarantined_row(spark, replay):
     assert monitored == jobs.rejected_rows(tagged, FLIGHTS.reason_column).count()
 
 
+def test_monitor_counts_rows_without_a_time_of_arrival(spark, replay):
+    raw, stream, folder = replay
+    some_unknown = lambda df: df.withColumn("_ingested_at", F.expr("if(hash(event_id) % 2 = 0, NULL, _ingested_at)"))
+    counts = jobs.EpochStore(spark, str(folder / "counts"))
+    jobs.quarantine_monitor(some_unknown(stream), counts, str(folder / "progress"))
+    monitored = jobs.summed_counts(counts, ["window_start", "quarantine_reason"])
+    rejected = jobs.rejected_rows(jobs._tagged(some_unknown(raw), FLIGHTS), FLIGHTS.reason_column)
+    total = lambda df: df.agg(F.sum("quarantined_rows")).first()[0]
+    assert total(monitored.filter("window_start IS NULL")) == rejected.filter("_ingested_at IS NULL").count() > 0
+    timed = rejected.groupBy(F.window("_ingested_at", "15 minutes")["start"].alias("window_start"), "quarantine_reason").count()
+    _same_rows(monitored.filter("window_start IS NOT NULL"), timed.withColumnRenamed("count", "quarantined_rows"))
+
+
 def test_first_arrivals_restart_after_a_write_that_never_finished(spark, replay):
     raw, stream, folder = replay
     os.makedirs(folder / "emitted" / "epoch=0" / "_temporary")

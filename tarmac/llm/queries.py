@@ -1,11 +1,13 @@
-"""The text operators applied to a folder of corpus tables (``documents``, ``benchmark``, ``labels``)."""
+"""The text operators applied to a folder of corpus tables (``documents``, ``benchmark``, ``labels``, ``embeddings``, ``pages``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm import (
     decontamination,
+    main_text,
     personal_data,
     quality_model,
     quality_rules,
@@ -15,6 +17,7 @@ from tarmac.llm import (
     simhash,
     source_mix,
     token_counts,
+    vector_codes,
 )
 
 
@@ -73,3 +76,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each document is of low quality or toxic, and the verdict."""
     labels = quality_model.known_faults(_table(spark, tables_dir, "labels"))
     return quality_model.quality_report(_table(spark, tables_dir, "documents"), labels)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codes, with the error of each and of each label."""
+    return vector_codes.compression_report(_table(spark, tables_dir, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

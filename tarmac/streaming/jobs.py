@@ -24,6 +24,7 @@ from tarmac.operators.quality import rejected_rows, tag, valid_rows
 from tarmac.plans import silver
 from tarmac.plans.baggage import left_behind_from
 from tarmac.plans.feeds import BAGGAGE, FLIGHTS, WEATHER, Feed
+from tarmac.session import checkpointed
 
 
 class EpochStore:
@@ -39,8 +40,10 @@ class EpochStore:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch}")
+    def write(self, df: DataFrame, epoch: int, by: str | None = None) -> None:
+        """Store a batch's rows, in a folder for each value of the column ``by`` if one is named."""
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(by) if by else writer).parquet(f"{self.path}/epoch={epoch}")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop("epoch")
@@ -94,28 +97,47 @@ def clean_flights_table(clean: EpochStore) -> DataFrame:
 
 FIRST_ARRIVAL_ORDER = ["_ingested_at", "_source_file"]
 
+#: A repeat comes at most so many days after the first arrival.
+REPEAT_DAYS = 15
+
+ARRIVED_ON = "arrived_on"
+
 
 def first_arrivals(stream: DataFrame, emitted: EpochStore, checkpoint_dir: str, hourly: EpochStore | None = None) -> None:
     """Append-only output of the first valid arrival of each event id.
 
-    Each batch keeps its own first row per id, then drops ids already emitted by
-    an earlier batch (an anti join against the output so far), however late the
-    repeat arrives.  ``hourly`` also gets the batch's counts per hour and origin.
+    Each batch keeps its own first row per id, then drops ids that an earlier batch has
+    emitted.  The output is stored by day of arrival, and its ids of the last ``REPEAT_DAYS``
+    days are all the state there is: older days are never read again, however long the
+    stream runs.  Only an empty id, which stands for many events, is remembered for good.
+    ``hourly`` also gets the batch's counts per hour and origin.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         valid = valid_rows(_tagged(batch, FLIGHTS), FLIGHTS.reason_column)
-        firsts = deduplicate(valid, [FLIGHTS.key], FIRST_ARRIVAL_ORDER)
+        day = F.when(F.col(FLIGHTS.key) != "", F.to_date("_ingested_at"))
+        firsts = checkpointed(deduplicate(valid, [FLIGHTS.key], FIRST_ARRIVAL_ORDER).withColumn(ARRIVED_ON, day))
         if emitted.exists():
-            earlier = emitted.read_before(epoch, firsts.schema).select(FLIGHTS.key)
-            firsts = firsts.join(earlier, FLIGHTS.key, "left_anti")
-        emitted.write(firsts, epoch)
+            recent = recent_ids(emitted, epoch, firsts)
+            firsts = firsts.join(recent, FLIGHTS.key, "left_anti")
+        emitted.write(firsts, epoch, by=ARRIVED_ON)
         if hourly is not None:
             hourly.write(_hourly_counts(firsts), epoch)
 
     run_batches(stream, handle, checkpoint_dir)
 
 
+def recent_ids(emitted: EpochStore, epoch: int, arrivals: DataFrame) -> DataFrame:
+    """Ids that earlier batches emitted on the days on which ``arrivals`` can have a first arrival."""
+    oldest = arrivals.agg(F.date_sub(F.min(ARRIVED_ON), REPEAT_DAYS)).first()[0]
+    on_day = F.col(ARRIVED_ON).isNull() if oldest is None else F.col(ARRIVED_ON).isNull() | (F.col(ARRIVED_ON) >= oldest)
+    return emitted.read_before(epoch, arrivals.schema).filter(on_day).select(FLIGHTS.key)
+
+
+def first_arrivals_table(emitted: EpochStore) -> DataFrame:
+    return emitted.read().select(FLIGHTS.output_columns)
+
+
 # ------------------------------------------------------------------ event-time hourly counts
 
 

@@ -113,9 +113,10 @@ def test_changed_layouts_are_read_and_reported(spark):
     ]
     rows = spark.createDataFrame([("weather", x, "f", datetime(2024, 1, 1)) for x in lines], "feed string, line string, _source_file string, _ingested_at timestamp")
     parsed = drift.parsed(rows)
-    records = drift.records_of(parsed, drift.WEATHER).collect()
-    assert [r.temperature_f for r in records[:3]] == [1, 71, 70]
-    assert [r._line for r in records] == [None, lines[1], None, *lines[3:7], None]
-    found = {(r.field, r.change, r.json_type, r.records) for r in drift.layout_changes(parsed, layout).collect()}
+    records = drift.raw_rows(parsed, drift.WEATHER).collect()
+    assert [r.temperature_f for r in records] == [1, 71, 70, None]
+    assert [r._record is None for r in records] == [True, False, True, True]
+    changes = drift.layout_changes(drift.files_of(parsed), drift.fields_of(parsed), layout)
+    found = {(r.field, r.change, r.json_type, r.records) for r in changes.collect()}
     assert {("gusts", "ADDED", "list", 1), ("temperature_f", "RETYPED", "decimal", 1), ("temperature_f", "RETYPED", "string", 1)} <= found
     assert {("airport_code", "DROPPED", None, 2), ("source_system", "DROPPED", None, 1), (None, "UNREADABLE", None, 4)} <= found

@@ -1,13 +1,14 @@
 """Streaming jobs count late, future and repeated rows, and survive a batch that stopped half way."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from oracle import compare
-from tarmac.operators.keyed import latest
+from tarmac.operators.keyed import deduplicate, latest
 from tarmac.plans import silver
 from tarmac.plans.baggage import BAG_STATUS_COLUMNS
 from tarmac.plans.corrections_sql import LEFT_BEHIND_BAGS_SQL
@@ -62,13 +63,30 @@ def test_first_arrivals_restart_after_a_write_that_never_finished(spark, replay)
     assert jobs.summed_counts(hourly, ["origin_airport", "window_start"]).agg(F.sum("events")).first()[0] == timed
 
 
+def test_first_arrivals_read_only_the_days_on_which_a_repeat_can_come(spark, tables, tmp_path):
+    """Flights land in order of arrival, each range in several files; an empty id comes every month."""
+    configure(spark)
+    raw = read_raw(spark, os.path.join(tables, "odd"), FLIGHTS.raw_table)
+    source, emitted = str(tmp_path / "source"), jobs.EpochStore(spark, str(tmp_path / "emitted"))
+    for month in range(1, 8):
+        raw.filter(F.month("_ingested_at") == month).repartition(5).write.mode("append").parquet(source)
+        jobs.first_arrivals(spark.readStream.schema(raw.schema).parquet(source), emitted, str(tmp_path / "progress"))
+    valid = silver.valid_rows(silver.tagged_from(silver.standardized_from(raw, FLIGHTS), FLIGHTS), FLIGHTS.reason_column)
+    _same_rows(jobs.first_arrivals_table(emitted), deduplicate(valid, [FLIGHTS.key], jobs.FIRST_ARRIVAL_ORDER))
+    stored = emitted.read()
+    june = stored.filter("event_id != '' AND month(arrived_on) = 6")
+    read = stored.join(jobs.recent_ids(emitted, 99, june), "event_id", "left_semi")
+    assert read.filter("event_id != ''").agg(F.min("arrived_on")).first()[0] >= date(2024, 5, 17)
+    assert read.filter("event_id = ''").count() == 1
+
+
 @pytest.fixture
 def stopped_once(monkeypatch):
     """The second micro-batch of a job fails once, after its rows are written and before progress is noted."""
     write, stops = jobs.EpochStore.write, []
 
-    def stopping(store, df, epoch):
-        write(store, df, epoch)
+    def stopping(store, df, epoch, **options):
+        write(store, df, epoch, **options)
         if epoch == 1 and not stops:
             stops.append(epoch)
             raise RuntimeError("stopped")

@@ -4,6 +4,9 @@ Parquet has no MERGE, but Spark replaces single partitions.  A merge finds the s
 of the keys that came in, settles each key by the table's total order, and rewrites the
 partitions in which a row came, went or changed.  Tables derived from it partition by
 partition follow in the same run.  Merging the same rows again changes nothing.
+
+An index beside the table says in which partitions each key has been, so a merge opens only
+those.  It only grows: a partition that a key has left is opened in vain, never missed.
 """
 
 from __future__ import annotations
@@ -36,6 +39,19 @@ def _replace(rows: DataFrame, parts: DataFrame, path: str) -> None:
         rows.limit(0).drop(PART).write.mode("overwrite").parquet(f"{path}/{PART}={part}")
 
 
+def touched_partitions(came: DataFrame, path: str, key: str) -> DataFrame:
+    """The stored rows of the partitions that hold a key of ``came`` or will hold one."""
+    spark = came.sparkSession
+    index = came.select(key, PART).schema
+    spark.createDataFrame([], index).write.mode("append").parquet(f"{path}-index")
+    least, most = came.agg(F.min(key), F.max(key)).first()
+    known = spark.read.schema(index).parquet(f"{path}-index").filter(F.col(key).isNull() | F.col(key).between(F.lit(least), F.lit(most)))
+    held = known.join(came.select(F.col(key).alias("came_key")).distinct(), F.col(key).eqNullSafe(F.col("came_key")), "left_semi")
+    parts = [p for (p,) in held.select(PART).union(came.select(PART)).distinct().collect()]
+    concerned = F.col(PART).isin([p for p in parts if p is not None]) | (F.lit(None in parts) & F.col(PART).isNull())
+    return read_stored(spark, path, came.schema).filter(concerned)
+
+
 def merge_rows(
     rows: DataFrame, path: str, key: str, order: list[str], part: Column,
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
@@ -45,11 +61,11 @@ def merge_rows(
     ``part`` gives a row's partition.  ``derived`` maps paths to functions that make another
     table from whole partitions of this one; their results carry the column ``part`` too.
     """
-    spark = rows.sparkSession
     came = checkpointed(rows.withColumn(PART, part))
-    stored = read_stored(spark, path, came.schema)
     keys = came.select(F.col(key).alias("came_key")).distinct()
     is_touched = F.col(key).eqNullSafe(F.col("came_key"))
+    stored = touched_partitions(came, path, key)
+    came.select(key, PART).distinct().write.mode("append").parquet(f"{path}-index")
     old = checkpointed(stored.join(keys, is_touched, "left_semi"))
     new = checkpointed(deduplicate(old.unionByName(came), [key], order))
     changed = checkpointed(new.exceptAll(old).unionByName(old.exceptAll(new)).select(PART).distinct())

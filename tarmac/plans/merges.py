@@ -19,19 +19,24 @@ from tarmac.plans import gold, silver
 from tarmac.plans.feeds import AIRCRAFT_CHANGES, FLIGHTS
 from tarmac.session import checkpointed, configure, new_work_dir
 
-#: Partitions of the aircraft history; an aircraft is in one of them.
-HISTORY_PARTS = 64
+#: Partitions of the aircraft history; an aircraft is in one of them.  A merge rewrites whole
+#: partitions, so there are many, with few aircraft in each.
+HISTORY_PARTS = 1024
+#: Hourly batch numbers (yyyymmddhh) of a month.
+MONTH = 10_000
 
 
 def each_delivery(std: DataFrame, root: str, merge: Callable[[DataFrame, str], None]) -> None:
     """Call ``merge`` with the rows and name of each delivery, in order, rows without a batch last."""
     spark = std.sparkSession
-    delivery = F.coalesce(F.floor(F.col("batch_id") / 10_000).cast("string"), F.lit("unknown"))
+    delivery = F.coalesce(F.floor(F.col("batch_id") / MONTH).cast("string"), F.lit("unknown"))
     finished, noted = f"{root}/finished", "delivery string"
     spark.createDataFrame([], noted).write.mode("append").parquet(finished)
     left = std.select(delivery.alias("delivery")).distinct().join(spark.read.schema(noted).parquet(finished), "delivery", "left_anti")
     for name in sorted(r["delivery"] for r in left.collect()):
-        merge(std.filter(delivery == name), name)
+        # A range of the raw column, so that the scan can skip what lies outside.
+        of_month = F.col("batch_id").isNull() if name == "unknown" else F.col("batch_id").between(int(name) * MONTH, int(name) * MONTH + MONTH - 1)
+        merge(std.filter(of_month), name)
         spark.createDataFrame([(name,)], noted).write.mode("append").parquet(finished)
 
 

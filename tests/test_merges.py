@@ -40,6 +40,17 @@ def test_merge_moves_rows_between_partitions_and_rewrites_no_others(spark, tmp_p
     assert changed["part=z"] == files["part=z"]
     assert {(r.part, r.n) for r in spark.read.parquet(counts).collect()} == {("y", 3), ("z", 1)}
     assert merged(change) == (second, changed)
+    came = spark.createDataFrame([("c", 0, "new")], SCHEMA).withColumn("part", F.col("place"))
+    assert {r.id for r in merge.touched_partitions(came, path, "id").collect()} == {"c"}
+
+
+def test_a_days_merge_opens_a_small_share_of_the_table(spark, tables, tmp_path):
+    configure(spark)
+    flights = silver.standardized(spark, os.path.join(tables, "odd"), FLIGHTS)
+    merges.merge_flights(flights, str(tmp_path), "all")
+    day = flights.filter("batch_id BETWEEN 2024050100 AND 2024050123 AND event_id != ''").withColumn("part", F.to_date("scheduled_departure_utc"))
+    opened = merge.touched_partitions(day, str(tmp_path / "clean"), "event_id").select("part").distinct().count()
+    assert 0 < opened < 0.15 * spark.read.parquet(str(tmp_path / "clean")).select("part").distinct().count()
 
 
 def test_deliveries_resume_at_the_first_unfinished_one(spark, tmp_path):

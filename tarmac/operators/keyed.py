@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 _PICK = "__pick"
 
 
-def _ranking_struct(df: DataFrame, keys: list[str], order: list[str], descending: bool) -> tuple[Column, list[str]]:
+def ranking_struct(df: DataFrame, keys: list[str], order: list[str], descending: bool = False) -> tuple[Column, list[str]]:
+    """A struct that sorts as ``pick_one`` ranks rows, and the columns behind its fields ``v0``, ``v1``..."""
     rest = [c for c in df.columns if c not in keys and c not in order]
     ranked = list(order) + rest
     fields: list[Column] = []
@@ -43,7 +44,7 @@ def pick_one(df: DataFrame, keys: list[str], order: list[str], descending: bool
     ``descending=True``: highest values first, NULLs rank below every value.
     NULL keys form one group, as in ``GROUP BY``.  Columns keep their order.
     """
-    ranking, ranked = _ranking_struct(df, keys, order, descending)
+    ranking, ranked = ranking_struct(df, keys, order, descending)
     pick = F.max(ranking) if descending else F.min(ranking)
     grouped = df.groupBy(*keys).agg(pick.alias(_PICK))
     position = {name: i for i, name in enumerate(ranked)}

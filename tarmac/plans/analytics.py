@@ -152,8 +152,11 @@ def aircraft_schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def aircraft_version_at_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean flight event with the aircraft master-data version in force at departure."""
-    flights = checkpointed(_clean_flights(spark, tables_dir).select("event_id", "aircraft_id", "scheduled_departure_utc"))
-    history = silver.aircraft_history(spark, tables_dir)
+    return version_at_departure_from(_clean_flights(spark, tables_dir), silver.aircraft_history(spark, tables_dir))
+
+
+def version_at_departure_from(flights_clean: DataFrame, history: DataFrame) -> DataFrame:
+    flights = checkpointed(flights_clean.select("event_id", "aircraft_id", "scheduled_departure_utc"))
     matched = in_force_at(
         flights, history,
         fact_id="event_id", fact_key="aircraft_id", fact_time="scheduled_departure_utc",

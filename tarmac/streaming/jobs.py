@@ -210,6 +210,41 @@ def left_behind_alerts(flights: EpochStore, bags: EpochStore) -> DataFrame:
     return left_behind_from(settled(flights, FLIGHTS), settled(bags, BAGGAGE))
 
 
+# ------------------------------------------------------------------ overdue departures
+
+#: Minutes after a flight is due before its silence is an alert.
+OVERDUE_MINUTES = 30
+
+
+def departures_watch(stream: DataFrame, flights: EpochStore, clock: EpochStore, checkpoint_dir: str) -> None:
+    """Store each batch's valid flight rows, and the latest time of arrival of any row, by which alerts are judged."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        valid = valid_rows(_tagged(batch, FLIGHTS), FLIGHTS.reason_column)
+        flights.write(deduplicate(valid, [FLIGHTS.key], FLIGHTS.survivor_order), epoch)
+        clock.write(batch.agg(F.max("_ingested_at").cast("timestamp").alias("now")), epoch)
+
+    run_batches(stream, handle, checkpoint_dir)
+
+
+def overdue_alerts(flights: EpochStore, clock: EpochStore) -> DataFrame:
+    """Flights that should have left and did not say so in time, as far as the stream has come.
+
+    ``due_at`` comes from the latest event before departure.  ``settled_at`` is the first
+    word that the flight left, arrived or was cancelled, if that came too late.  Any event,
+    however late, can add, change or withdraw an alert on the next read.
+    """
+    events = settled(flights, FLIGHTS).filter("event_time_utc IS NOT NULL")
+    ahead = F.col("status").isin("SCHEDULED", "BOARDING", "DELAYED")
+    due_at = F.timestamp_micros(F.unix_micros("scheduled_departure_utc") + F.col("delay_minutes").cast("long") * 60_000_000)
+    last_word = F.max(F.when(ahead, F.struct("event_time_utc", "event_id", due_at.alias("due_at"))))
+    per_flight = events.groupBy("flight_id").agg(last_word.alias("last"), F.min(F.when(~ahead, F.col("event_time_utc"))).alias("settled_at"))
+    now = clock.read().agg(F.max("now")).first()[0]
+    limit = F.timestamp_micros(F.unix_micros("due_at") + OVERDUE_MINUTES * 60_000_000)
+    found = per_flight.select("flight_id", F.col("last.due_at").alias("due_at"), "settled_at")
+    return found.filter((limit < F.lit(now)) & (F.col("settled_at").isNull() | (F.col("settled_at") > limit)))
+
+
 # ------------------------------------------------------------------ quarantine monitor
 
 

@@ -24,7 +24,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import checkpointed, matches, spans_text
+from tarmac.llm.text import bind, checkpointed, matches, running, spans_text
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -72,18 +72,18 @@ def passes_luhn(number: Column) -> Column:
 
 
 def _candidates(whole: Column) -> Column:
-    """Structs ``kind``, ``start``, ``end``, ``base``, ``form``, ``known``, ``context``, ``shape``; votes are 1, 0 or -1."""
+    """Structs ``start``, ``end``, ``kind``, ``base``, ``form``, ``known``, ``context``, ``shape``; votes are 1, 0 or -1."""
     vote = lambda yes, no=None: F.when(yes, 1).when(~yes if no is None else no, -1).otherwise(0)
 
     def built(found: Column, kind: str, base, known, form=None) -> Column:
         def one(m: Column) -> Column:
-            before = F.substring(whole, F.greatest(m["start"].cast("int") - 23, F.lit(1)), F.least(m["start"].cast("int"), F.lit(24)))
+            before = m["before"]
             accepted = base(m["match"])
             digits = F.length(_digits(m["match"]))
             return F.struct(
-                F.lit(kind).alias("kind"),
                 m["start"].alias("start"),
                 m["end"].alias("end"),
+                F.lit(kind).alias("kind"),
                 accepted.alias("base"),
                 vote(form(m["match"]) if form else accepted).alias("form"),
                 known(m["match"]).alias("known"),
@@ -113,18 +113,18 @@ def _candidates(whole: Column) -> Column:
     )
 
 
-def estimate_reliability(counts: dict[tuple[int, ...], int], rounds: int = 100) -> tuple[dict[tuple[int, ...], float], list[dict]]:
+def estimate_reliability(counts: dict[tuple[int, ...], int]) -> tuple[dict[tuple[int, ...], float], list[dict]]:
     """Chance that a candidate is real for each vote pattern, and each labeler's vote rates.
 
     Expectation-maximisation for labelers that err independently: the expectation
     weighs patterns by the current rates, the maximisation recounts the rates with
     those weights.  It starts from the majority vote; rates are smoothed by one
-    made-up vote each, so that a labeler that always agrees is never certain.
+    made-up vote each, so that a labeler that always agrees is never certain.  It goes on until
+    no chance changes by a millionth.
     """
     size = len(next(iter(counts), ()))
     real = {v: min(0.9, max(0.1, 0.5 + 0.25 * sum(v))) for v in counts}
-    rates: list[dict] = []
-    for _ in range(rounds):
+    while True:
         total = sum(counts.values())
         share = (sum(n * real[v] for v, n in counts.items()) + 1) / (total + 2)
         rates = []
@@ -143,16 +143,16 @@ def estimate_reliability(counts: dict[tuple[int, ...], int], rounds: int = 100)
             yes = share * prod(rates[i][x][0] for i, x in enumerate(v))
             no = (1 - share) * prod(rates[i][x][1] for i, x in enumerate(v))
             real[v] = yes / (yes + no)
-        if max(abs(real[v] - previous[v]) for v in counts) < 1e-6:
-            break
-    return real, rates
+        if all(abs(real[v] - previous[v]) < 1e-6 for v in counts):
+            return real, rates
 
 
 def train_span_classifier(rows: list) -> dict[str, float]:
     """Chance of being real by ``kind|form|known|context|shape``, from counted candidates.
 
     Soft labels come from the vote patterns; the shape's share of soft positives,
-    smoothed towards its kind's, then moves the odds of each candidate.
+    smoothed towards its kind's, then moves the odds of each candidate.  A number with a
+    wrong check digit is no card, whatever its form, unless a word before it says so.
     """
     scores: dict[str, float] = {}
     for kind in KINDS:
@@ -170,6 +170,8 @@ def train_span_classifier(rows: list) -> dict[str, float]:
             by_shape[r["shape"]][0] += r["n"] * real[r["form"], r["known"], r["context"]]
             by_shape[r["shape"]][1] += r["n"]
         for r in own:
+            if kind == "card" and r["form"] < 0 and r["context"] < 1:
+                continue
             yes, n = by_shape[r["shape"]]
             shaped = (yes + 10 * share) / (n + 10)
             p = min(max(real[r["form"], r["known"], r["context"]], 1e-9), 1 - 1e-9)
@@ -194,15 +196,27 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
     )
     scores = train_span_classifier(counted.orderBy(*fields).collect())
     good = [key for key, score in scores.items() if score >= threshold]
-    candidates = F.col("__candidates")
+    far = 2**62
+
+    def chosen(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda c: F.when(c["base"], c["start"]).otherwise(far))
+        reach = F.struct(
+            running(F.transform(ordered, lambda c: F.when(c["base"], c["end"]).otherwise(0)), F.greatest, 0).alias("ends"),
+            F.reverse(running(F.reverse(starts), F.least, far)).alias("starts"),
+        )
+
+        def kept(reach: Column) -> Column:
+            """Base spans before a candidate reach up to ``ends``, and the next one starts at ``starts``."""
+
+            def stays(c: Column, i: Column) -> Column:
+                free = (F.get(reach["ends"], i) <= c["start"]) & (F.get(reach["starts"], i) >= c["end"])
+                return c["base"] | (F.concat_ws("|", *[c[f].cast("string") for f in fields]).isin(good) & free)
+
+            return F.transform(F.filter(ordered, stays), lambda c: F.struct(*[c[f].alias(f) for f in ("kind", "start", "end", "base")]))
 
-    def stays(c: Column) -> Column:
-        key = F.concat_ws("|", *[c[f].cast("string") for f in fields])
-        overlaps = F.exists(candidates, lambda b: b["base"] & (b["start"] < c["end"]) & (c["start"] < b["end"]))
-        return c["base"] | F.when(key.isin(good), ~overlaps).otherwise(False)
+        return bind(reach, kept)
 
-    spans = F.transform(F.filter(candidates, stays), lambda c: F.struct(*[c[f].alias(f) for f in ("kind", "start", "end", "base")]))
-    return proposed.select(*keep, F.array_distinct(spans).alias("personal_spans"))
+    return proposed.select(*keep, F.array_distinct(bind(F.array_sort("__candidates"), chosen)).alias("personal_spans"))
 
 
 def personal_data_report(docs: DataFrame, text: str = "text") -> DataFrame:

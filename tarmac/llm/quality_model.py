@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tarmac.llm.text import checkpointed, free_name
 
 MOST_LABELS = 20_000
-MOST_MARKERS = 5_000
 #: A marker stands in this share of the texts with one of the faults; the words of one text
 #: and its many altered copies do not.
 LEAST_SHARE = 0.01
@@ -94,8 +93,6 @@ def train_markers(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     rows = (
         counted.select("token", "bad", weight.alias("weight"), ratio.alias("ratio"))
         .filter((F.col("weight") >= 1.5) & (F.col("ratio") >= least) & F.col("common"))
-        .orderBy(F.desc("ratio"), "token")
-        .limit(MOST_MARKERS)
         .collect()
     )
     markers = {r["token"]: r["weight"] for r in rows}
@@ -140,7 +137,13 @@ def site_rates(judged: DataFrame, site: str, section: str) -> DataFrame:
     )
 
 
+#: Sections whose rates, some 100 bytes each, may be sent to every executor.
+MOST_SENT = 100_000
+
+
 def _verdict(judged: DataFrame, rates: DataFrame, site: str, section: str, chance: str, out: str) -> DataFrame:
+    rates = checkpointed(rates)
+    rates = F.broadcast(rates) if rates.count() <= MOST_SENT else rates
     names = of_site, of_section, shift = [free_name(judged, n) for n in ("__site", "__section", "__shift")]
     odds = F.log(F.col(chance) / (1 - F.col(chance))) + F.coalesce(shift, F.lit(0.0))
     same_section = F.col(site).eqNullSafe(F.col(of_site)) & F.col(section).eqNullSafe(F.col(of_section))
@@ -156,7 +159,8 @@ def keep_wanted(
     markers and stay, and so does everything if there are no labels.
     """
     chance, final = free_name(docs, "__chance"), free_name(docs, "__final")
-    judged = docs.withColumn(chance, marker_evidence(text, *train_markers(docs, labels, text, key)))
+    # Kept with its chance, so that no text is judged twice.
+    judged = checkpointed(docs.withColumn(chance, marker_evidence(text, *train_markers(docs, labels, text, key))))
     rates = site_rates(judged.select(site, section, F.col(chance).alias("chance")), site, section)
     return _verdict(judged, rates, site, section, chance, final).filter(F.col(final) < limit).select(*docs.columns)
 

@@ -2,9 +2,9 @@
 
 A fixed cutoff ("at most 10 % symbols") is wrong for code, for poetry and for the
 next language.  Here each measure's distribution is summed up in a mergeable
-quantile sketch per language and source.  Sketches of groups with few documents
-are merged into their language's, and those into the corpus's, so that every
-group gets a cutoff from enough documents.  A document far outside the middle
+quantile sketch per language and source.  Merged sketches serve languages and the
+corpus.  A group's quartiles are blended with its language's, and those with the
+corpus's, the more so the fewer documents it has.  A document far outside the middle
 half of its group fails.
 
 Everything is DataFrame functions; texts are read once and only the measures of
@@ -101,12 +101,12 @@ def _with_shares(measures: DataFrame) -> DataFrame:
     })
 
 
-def adaptive_cutoffs(measures: DataFrame, lang: str, source: str, min_docs: int = 200, reach: float = 3.0) -> DataFrame:
+def adaptive_cutoffs(measures: DataFrame, lang: str, source: str, prior_docs: int = 50, reach: float = 3.0) -> DataFrame:
     """The highest accepted value of each measure, per language and source.
 
-    ``upper quartile + reach * (upper - lower quartile)``, read from the sketch of the
-    smallest level (source, language, corpus) with at least ``min_docs`` documents, and
-    rounded up to three decimals so that sketches of other runs give the same cutoff.
+    ``upper quartile + reach * (upper - lower quartile)``, rounded up to three decimals so
+    that sketches of other runs give the same cutoff.  Each level's quartiles (source,
+    language, corpus) count as its documents, those of the level above as ``prior_docs``.
     """
     sketched = measures.groupBy(lang, source).agg(
         F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(c, 1000).alias(c) for c in SHARES]
@@ -123,12 +123,14 @@ def adaptive_cutoffs(measures: DataFrame, lang: str, source: str, min_docs: int
     levels = sketched.join(by_lang, sketched[lang].eqNullSafe(by_lang[f"__lang_{lang}"])).join(F.broadcast(overall))
 
     def cutoff(measure: str, least: float) -> Column:
-        sketch = (
-            F.when(F.col("docs") >= min_docs, F.col(measure))
-            .when(F.col("__lang_docs") >= min_docs, F.col(f"__lang_{measure}"))
-            .otherwise(F.col(f"__all_{measure}"))
-        )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def blended(share: float) -> Column:
+            of = lambda sketch: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(share))
+            value = of(f"__all_{measure}")
+            for docs, sketch in (("__lang_docs", f"__lang_{measure}"), ("docs", measure)):
+                value = (F.col(docs) * of(sketch) + prior_docs * value) / (F.col(docs) + prior_docs)
+            return value
+
+        low, high = blended(0.25), blended(0.75)
         return F.ceil((high + F.lit(reach) * F.greatest(high - low, F.lit(least))) * 1000) / 1000
 
     return levels.select(

@@ -136,13 +136,13 @@ def drop_near_duplicates(
     if none has one.  Of rows with the same id and text any one stays.
     """
     digest = free_name(docs, "__digest")
-    keyed = docs.withColumn(digest, F.sha2(F.col(text).cast("binary"), 256))
+    named = F.when(F.col(doc_id).isNotNull(), F.concat(F.lit("id "), F.col(doc_id).cast("string")))
+    keyed = docs.withColumn(digest, F.sha2(F.concat_ws("\0", named, F.coalesce(F.col(text), F.lit(""))).cast("binary"), 256))
     prints = with_fingerprints(keyed, text, shingle_words, [doc_id, digest])
     first = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(digest).alias("digest"))
     chosen = _rooted(prints, first, max_bits).groupBy("root").agg(F.min("first").alias("first"))
-    chosen = chosen.select(F.col("first.id").alias("__chosen_id"), F.col("first.digest").alias("__chosen_digest"))
-    same = keyed[doc_id].eqNullSafe(chosen["__chosen_id"]) & keyed[digest].eqNullSafe(chosen["__chosen_digest"])
-    return keyed.join(chosen, same, "left_semi").dropDuplicates([doc_id, digest]).drop(digest)
+    # Joined and made distinct by one and the same key, so that texts move once.
+    return keyed.join(chosen.select(F.col("first.digest").alias(digest)), digest, "left_semi").dropDuplicates([digest]).drop(digest)
 
 
 def near_duplicate_report(docs: DataFrame) -> DataFrame:

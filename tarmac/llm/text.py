@@ -40,19 +40,19 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
-def running_total(lengths: Column, block: int = 500) -> Column:
-    """Sums of the elements before each element of an integer array.
+def running(values: Column, combine: Callable[[Column, Column], Column], start: int, block: int = 500) -> Column:
+    """What ``combine`` makes of the elements before each element of an integer array, from ``start`` on.
 
-    Arrays are summed in blocks, as appending to one long array would copy it
-    once per element.
+    Arrays are taken in blocks, as appending to one long array would copy it once per element.
     """
+    first = F.lit(start).cast("bigint")
 
-    def totals(values: Column, start: Column) -> Column:
-        state = F.struct(start.alias("sum"), F.array().cast("array<bigint>").alias("before"))
+    def before(numbers: Column, begin: Column) -> Column:
+        state = F.struct(begin.alias("so_far"), F.array().cast("array<bigint>").alias("before"))
         return F.aggregate(
-            values,
+            numbers,
             state,
-            lambda s, x: F.struct((s["sum"] + x).alias("sum"), F.concat(s["before"], F.array(s["sum"])).alias("before")),
+            lambda s, x: F.struct(combine(s["so_far"], x).alias("so_far"), F.concat(s["before"], F.array(s["so_far"])).alias("before")),
             lambda s: s["before"],
         )
 
@@ -61,33 +61,42 @@ def running_total(lengths: Column, block: int = 500) -> Column:
         return F.transform(starts, lambda b: F.slice(longs, b * block + 1, block))
 
     def joined(parts: Column) -> Column:
-        sums = F.transform(parts, lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda s, x: s + x))
-        return F.flatten(F.zip_with(parts, totals(sums, F.lit(0).cast("bigint")), totals))
+        of_blocks = F.transform(parts, lambda numbers: F.aggregate(numbers, first, lambda a, b: combine(a, b)))
+        return F.flatten(F.zip_with(parts, before(of_blocks, first), before))
 
-    return bind(bind(F.transform(lengths, lambda x: x.cast("bigint")), blocks), joined)
+    return bind(bind(F.transform(values, lambda x: x.cast("bigint")), blocks), joined)
+
+
+def running_total(lengths: Column) -> Column:
+    """Sums of the elements before each element of an integer array."""
+    return running(lengths, lambda a, b: a + b, 0)
+
+
+#: Characters before a match that ``matches`` returns with it.
+CONTEXT = 24
 
 
 def matches(text: Column, pattern: str, group: int = 0, holds: str = "") -> Column:
     """Non-overlapping matches of a regular expression, leftmost first.
 
-    An array of structs ``start``, ``end`` (code points, end exclusive), ``match``
-    and ``part`` (the text of ``group``).  The pattern must not match the empty string.
+    An array of structs ``start``, ``end`` (code points, end exclusive), ``match``,
+    ``part`` (the text of ``group``) and ``before`` (what stands just before, from the last match on).  The pattern must not match the empty string.
     ``holds`` is a string that every match contains; texts without it are passed by.
     """
 
     def located(m: Column) -> Column:
         steps = F.zip_with(m["gaps"], m["found"], lambda g, x: F.length(g) + F.coalesce(F.length(x), F.lit(0)))
         starts = F.zip_with(running_total(steps), m["gaps"], lambda before, g: before + F.length(g))
-        rows = F.arrays_zip(F.slice(starts, F.lit(1), F.size(m["found"])).alias("start"), m["found"].alias("match"), m["parts"].alias("part"))
+        rows = F.arrays_zip(F.slice(starts, F.lit(1), F.size(m["found"])).alias("start"), m["found"].alias("match"), m["parts"].alias("part"), F.slice(m["gaps"], F.lit(1), F.size(m["found"])).alias("gap"))
         return F.transform(
             rows,
-            lambda r: F.struct(r["start"], (r["start"] + F.length(r["match"])).alias("end"), r["match"], r["part"]),
+            lambda r: F.struct(r["start"], (r["start"] + F.length(r["match"])).alias("end"), r["match"], r["part"], F.right(r["gap"], F.lit(CONTEXT)).alias("before")),
         )
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     split = F.struct(found.alias("found"), parts.alias("parts"), F.split(text, pattern).alias("gaps"))
-    nothing = F.array().cast("array<struct<start:bigint,end:bigint,match:string,part:string>>")
+    nothing = F.array().cast("array<struct<start:bigint,end:bigint,match:string,part:string,before:string>>")
     return F.when(F.contains(text, F.lit(holds)) & F.regexp_like(text, F.lit(pattern)), bind(split, located)).otherwise(nothing)
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 #: How text is cut before merging: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Long runs of white space, as the pattern above understands it, without the last character before a word.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}+")
+
 RULES = ("first", "most")
 
 
@@ -33,6 +37,29 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of a text.
+
+    Where white space comes before a word, ``PATTERN`` takes all but its last character, and
+    looks back over the run for that.  A million characters are too many for its stack, so
+    long runs are cut out first and encoded as the one piece that they are; tokens stay the same.
+    """
+    import tiktoken
+
+    pieces, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (PATTERN, r"(?s).+"))
+
+    def encode(text: str) -> np.ndarray:
+        parts, place = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts += [(pieces, text[place : run.start()]), (whole, text[run.start() : end])]
+            place = end
+        parts.append((pieces, text[place:]))
+        return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for encoding, part in parts])
+
+    return encode
+
+
 def line_starts(text: bytes) -> np.ndarray:
     """Byte offsets at which lines begin; a line keeps its line break."""
     starts = np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1
@@ -63,9 +90,7 @@ def attribute_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key:
     ranks = read_ranks(vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode = encoder(ranks)
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             sizes[rank] = len(token)
@@ -74,7 +99,7 @@ def attribute_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key:
             for i, value in enumerate(batch.column(1)):
                 string = value.as_py() or ""
                 raw = string.encode()
-                tokens = encoding.encode_to_numpy(string, disallowed_special=())
+                tokens = encode(string)
                 starts = line_starts(raw)
                 counts = allocate(sizes[tokens], starts, rule)
                 letters = np.concatenate(([0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)))

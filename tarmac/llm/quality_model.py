@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from functools import reduce
 from operator import or_
 
@@ -31,21 +32,29 @@ LEAST_SHARE = 0.01
 #: What a document can be unwanted for.
 FAULTS = ["low_quality", "toxic"]
 
+#: Share of a text's words that a beginning must have to count.
+STEM_SHARE = 0.01
+
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
 def tokens(text: str | None) -> set[str]:
-    """Distinct lower-case words, their first four letters, runs of signs, and marks for the text's form.
+    """Distinct lower-case words, beginnings of words that the text keeps using, runs of signs, and marks for its form.
 
-    The first letters stand for a word's inflections and compounds.
+    The first four letters stand for a word's inflections and compounds.  They count where at
+    least two words, and one in a hundred, begin with them: by chance, a clean text may have one.
 
     ``<repeated>``: few different words for their number.  ``<capitals>``: more capitals
     than small letters.
     """
     found = TOKEN.findall(text or "")
-    distinct = {t.lower() for t in found}
-    distinct |= {t[:4] + "*" for t in distinct if len(t) > 4}
-    if len(found) >= 50 and len(distinct) < 3 * len(found) ** 0.5:
+    words = Counter(map(str.lower, found))
+    stems: Counter[str] = Counter()
+    for word, times in words.items():
+        if len(word) > 4:
+            stems[word[:4] + "*"] += times
+    distinct = words.keys() | {stem for stem, times in stems.items() if times >= max(2, STEM_SHARE * len(found))}
+    if len(found) >= 50 and len(words) + len(stems) < 3 * len(found) ** 0.5:
         distinct.add("<repeated>")
     if 2 * sum(map(str.isupper, found)) > len(found):
         distinct.add("<capitals>")

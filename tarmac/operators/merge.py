@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.operators.keyed import deduplicate
-from tarmac.session import checkpointed
+from tarmac.session import kept
 
 PART = "part"
+_CAME = "__came"
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -30,8 +31,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _replace(rows: DataFrame, parts: DataFrame, path: str) -> None:
-    """Rewrite the partitions ``parts`` of the table at ``path`` with ``rows``."""
-    rows = checkpointed(rows)
+    """Rewrite the partitions ``parts`` of the table at ``path`` with ``rows``, which must not be read from it."""
     rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
     # A partition that lost its last row is not among those written.
     emptied = parts.join(rows.select(F.col(PART).alias("filled")).distinct(), F.col(PART).eqNullSafe(F.col("filled")), "left_anti")
@@ -61,19 +61,23 @@ def merge_rows(
     ``part`` gives a row's partition.  ``derived`` maps paths to functions that make another
     table from whole partitions of this one; their results carry the column ``part`` too.
     """
-    came = checkpointed(rows.withColumn(PART, part))
+    came = kept(rows.withColumn(PART, part))
     keys = came.select(F.col(key).alias("came_key")).distinct()
     is_touched = F.col(key).eqNullSafe(F.col("came_key"))
     stored = touched_partitions(came, path, key)
     came.select(key, PART).distinct().write.mode("append").parquet(f"{path}-index")
-    old = checkpointed(stored.join(keys, is_touched, "left_semi"))
-    new = checkpointed(deduplicate(old.unionByName(came), [key], order))
-    changed = checkpointed(new.exceptAll(old).unionByName(old.exceptAll(new)).select(PART).distinct())
+    old = kept(stored.join(keys, is_touched, "left_semi"))
+    # The mark is compared last, so a row that comes again leaves the stored one in place.
+    both = old.withColumn(_CAME, F.lit(False)).unionByName(came.withColumn(_CAME, F.lit(True)))
+    settled = kept(deduplicate(both, [key], order))
+    new, fresh = settled.drop(_CAME), settled.filter(_CAME)
+    displaced = old.select(key, PART).join(fresh.select(F.col(key).alias("came_key")), is_touched, "left_semi")
+    changed = kept(fresh.select(PART).union(displaced.select(PART)).distinct())
     if changed.isEmpty():
         return
     in_changed = lambda df: df.join(changed.withColumnRenamed(PART, "changed"), F.col(PART).eqNullSafe(F.col("changed")), "left_semi")
-    whole = checkpointed(in_changed(stored).join(keys, is_touched, "left_anti").unionByName(in_changed(new)))
+    whole = kept(in_changed(stored).join(keys, is_touched, "left_anti").unionByName(in_changed(new)))
     # The table itself comes last: until it is written, a repeated run finds the same changes.
     for target, make in (derived or {}).items():
-        _replace(make(whole), changed, target)
+        _replace(kept(make(whole)), changed, target)
     _replace(whole, changed, path)

@@ -17,7 +17,7 @@ from tarmac.operators.merge import PART, merge_rows
 from tarmac.operators.quality import rejected_rows, valid_rows
 from tarmac.plans import gold, silver
 from tarmac.plans.feeds import AIRCRAFT_CHANGES, FLIGHTS
-from tarmac.session import checkpointed, configure, new_work_dir
+from tarmac.session import configure, kept, new_work_dir
 
 #: Partitions of the aircraft history; an aircraft is in one of them.  A merge rewrites whole
 #: partitions, so there are many, with few aircraft in each.
@@ -42,7 +42,7 @@ def each_delivery(std: DataFrame, root: str, merge: Callable[[DataFrame, str], N
 
 def merge_flights(std: DataFrame, root: str, name: str) -> None:
     """Merge a delivery into the clean flights and the summary under ``root``, and store its rejects."""
-    tagged = checkpointed(silver.tagged_from(std, FLIGHTS))
+    tagged = kept(silver.tagged_from(std, FLIGHTS))
     rejected_rows(tagged, FLIGHTS.reason_column).write.mode("overwrite").parquet(f"{root}/quarantine/delivery={name}")
     summary = lambda flights: gold.operations_summary_from(flights).withColumn(PART, F.col("flight_date"))
     merge_rows(

@@ -12,7 +12,7 @@ from tarmac.operators import merge
 from tarmac.operators.overlap import overlapping_intervals
 from tarmac.plans import corrections, gold, merges, silver, silver_sql
 from tarmac.plans.feeds import AIRCRAFT_CHANGES, FLIGHTS, read_raw
-from tarmac.session import configure
+from tarmac.session import configure, kept
 from tarmac.sources import drift
 from tarmac.sources.catalog import Namespaces
 
@@ -131,3 +131,10 @@ def test_changed_layouts_are_read_and_reported(spark):
     found = {(r.field, r.change, r.json_type, r.records) for r in changes.collect()}
     assert {("gusts", "ADDED", "list", 1), ("temperature_f", "RETYPED", "decimal", 1), ("temperature_f", "RETYPED", "string", 1)} <= found
     assert {("airport_code", "DROPPED", None, 2), ("source_system", "DROPPED", None, 1), (None, "UNREADABLE", None, 4)} <= found
+
+
+def test_kept_rows_are_read_by_column(spark):
+    rows = kept(spark.sql("SELECT id, if(id % 2 = 0, NULL, repeat('x', 1000)) AS text FROM range(100)"))
+    assert rows.filter("text IS NULL").count() == 50 and rows.count() == 100
+    plan = rows.select("id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint>" in plan

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import silver
 from tarmac.plans.analytics import latest_status_from
 from tarmac.plans.feeds import DELAY_THRESHOLD_MINUTES, FLIGHTS
-from tarmac.session import checkpointed
+from tarmac.session import kept
 
 HISTORY_DAYS = 28
 #: What a flight's history is about, and the columns that say so.
@@ -48,7 +48,7 @@ def counts_before(events: DataFrame, points: DataFrame, keys: list[str]) -> Data
     """
     asked = points.select(*keys, "at").distinct().select("*", F.lit(0).alias("events"), F.lit(0).alias("delayed"), F.lit(True).alias("asked"))
     rows = asked.unionByName(events.select(*keys, "at", "events", "delayed", F.lit(False).alias("asked")))
-    rows = checkpointed(rows.withColumn("hour", F.floor(F.col("at") / HOUR)))
+    rows = kept(rows.withColumn("hour", F.floor(F.col("at") / HOUR)))
     within = Window.partitionBy(*keys, "hour").orderBy("at", F.col("asked").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     over = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     sums = ["events", "delayed"]
@@ -65,7 +65,7 @@ def delay_history_from(flights_clean: DataFrame) -> DataFrame:
     Only events of other flights count, and only those delivered before departure.  A subject
     whose code the flight lacks has no events; without events the share is NULL.
     """
-    clean = checkpointed(flights_clean.select(
+    clean = kept(flights_clean.select(
         "flight_id", "event_id", "status", "delay_minutes", "event_time_utc", "airline_code", "origin_airport", "destination_airport",
         "aircraft_id", "scheduled_departure_utc", F.unix_micros(F.col("_ingested_at").cast("timestamp")).alias("at"),
     ))

@@ -31,25 +31,38 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def _replace(rows: DataFrame, parts: DataFrame, path: str) -> None:
-    """Rewrite the partitions ``parts`` of the table at ``path`` with ``rows``, which must not be read from it."""
-    rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
+    """Rewrite the partitions ``parts`` of the table at ``path`` with ``rows``.
+
+    They may be read from the table itself: Spark swaps partitions only when all new ones are written.
+    """
     # A partition that lost its last row is not among those written.
     emptied = parts.join(rows.select(F.col(PART).alias("filled")).distinct(), F.col(PART).eqNullSafe(F.col("filled")), "left_anti")
-    for (part,) in emptied.select(F.coalesce(F.col(PART).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))).toLocalIterator():
-        rows.limit(0).drop(PART).write.mode("overwrite").parquet(f"{path}/{PART}={part}")
+    emptied = [p for (p,) in emptied.select(F.coalesce(F.col(PART).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))).collect()]
+    rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(PART).schema)
+    for part in emptied:
+        nothing.write.mode("overwrite").parquet(f"{path}/{PART}={part}")
 
 
-def touched_partitions(came: DataFrame, path: str, key: str) -> DataFrame:
-    """The stored rows of the partitions that hold a key of ``came`` or will hold one."""
+def _known(came: DataFrame, path: str, key: str) -> DataFrame:
+    """Keys of ``came`` that the index of the table at ``path`` has, with the partitions in which they have been."""
     spark = came.sparkSession
     index = came.select(key, PART).schema
     spark.createDataFrame([], index).write.mode("append").parquet(f"{path}-index")
     least, most = came.agg(F.min(key), F.max(key)).first()
-    known = spark.read.schema(index).parquet(f"{path}-index").filter(F.col(key).isNull() | F.col(key).between(F.lit(least), F.lit(most)))
-    held = known.join(came.select(F.col(key).alias("came_key")).distinct(), F.col(key).eqNullSafe(F.col("came_key")), "left_semi")
-    parts = [p for (p,) in held.select(PART).union(came.select(PART)).distinct().collect()]
+    near = spark.read.schema(index).parquet(f"{path}-index").filter(F.col(key).isNull() | F.col(key).between(F.lit(least), F.lit(most)))
+    return near.join(came.select(F.col(key).alias("came_key")).distinct(), F.col(key).eqNullSafe(F.col("came_key")), "left_semi")
+
+
+def _partitions(came: DataFrame, known: DataFrame, path: str) -> DataFrame:
+    parts = [p for (p,) in known.select(PART).union(came.select(PART)).distinct().collect()]
     concerned = F.col(PART).isin([p for p in parts if p is not None]) | (F.lit(None in parts) & F.col(PART).isNull())
-    return read_stored(spark, path, came.schema).filter(concerned)
+    return read_stored(came.sparkSession, path, came.schema).filter(concerned)
+
+
+def touched_partitions(came: DataFrame, path: str, key: str) -> DataFrame:
+    """The stored rows of the partitions that hold a key of ``came`` or will hold one."""
+    return _partitions(came, _known(came, path, key), path)
 
 
 def merge_rows(
@@ -60,23 +73,29 @@ def merge_rows(
 
     ``part`` gives a row's partition.  ``derived`` maps paths to functions that make another
     table from whole partitions of this one; their results carry the column ``part`` too.
+    ``rows`` are read several times, so they should be stored.
+
+    Most keys come once and are new.  Only rows of the others, which the keys alone tell, are
+    compared; the rest goes straight to its partition.
     """
-    came = kept(rows.withColumn(PART, part))
-    keys = came.select(F.col(key).alias("came_key")).distinct()
-    is_touched = F.col(key).eqNullSafe(F.col("came_key"))
-    stored = touched_partitions(came, path, key)
+    came = rows.withColumn(PART, part)
+    known = kept(_known(came, path, key))
+    stored = _partitions(came, known, path)
+    repeated = came.groupBy(key).count().filter("count > 1").select(key)
+    contested = kept(known.select(key).union(repeated).distinct().withColumnRenamed(key, "contested"))
     came.select(key, PART).distinct().write.mode("append").parquet(f"{path}-index")
-    old = kept(stored.join(keys, is_touched, "left_semi"))
+    among = lambda df, how: df.join(contested, F.col(key).eqNullSafe(F.col("contested")), how)
+    old = kept(among(stored, "left_semi"))
     # The mark is compared last, so a row that comes again leaves the stored one in place.
-    both = old.withColumn(_CAME, F.lit(False)).unionByName(came.withColumn(_CAME, F.lit(True)))
+    both = old.withColumn(_CAME, F.lit(False)).unionByName(among(came, "left_semi").withColumn(_CAME, F.lit(True)))
     settled = kept(deduplicate(both, [key], order))
-    new, fresh = settled.drop(_CAME), settled.filter(_CAME)
-    displaced = old.select(key, PART).join(fresh.select(F.col(key).alias("came_key")), is_touched, "left_semi")
-    changed = kept(fresh.select(PART).union(displaced.select(PART)).distinct())
+    alone, fresh = among(came, "left_anti"), settled.filter(_CAME)
+    displaced = old.select(key, PART).join(fresh.select(F.col(key).alias("came_key")), F.col(key).eqNullSafe(F.col("came_key")), "left_semi")
+    changed = kept(alone.select(PART).union(fresh.select(PART)).union(displaced.select(PART)).distinct())
     if changed.isEmpty():
         return
-    in_changed = lambda df: df.join(changed.withColumnRenamed(PART, "changed"), F.col(PART).eqNullSafe(F.col("changed")), "left_semi")
-    whole = kept(in_changed(stored).join(keys, is_touched, "left_anti").unionByName(in_changed(new)))
+    whole = among(stored, "left_anti").unionByName(alone).unionByName(settled.drop(_CAME))
+    whole = whole.join(changed.withColumnRenamed(PART, "changed"), F.col(PART).eqNullSafe(F.col("changed")), "left_semi")
     # The table itself comes last: until it is written, a repeated run finds the same changes.
     for target, make in (derived or {}).items():
         _replace(kept(make(whole)), changed, target)

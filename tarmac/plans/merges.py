@@ -55,7 +55,7 @@ def merge_aircraft_changes(std: DataFrame, root: str) -> None:
     """Merge a delivery into the change log under ``root``; rebuild the history of the parts it touches."""
     part = F.pmod(F.xxhash64("aircraft_id"), F.lit(HISTORY_PARTS)).cast("int")
     history = lambda changes: silver.aircraft_history_from(changes).withColumn(PART, part)
-    valid = valid_rows(silver.tagged_from(std, AIRCRAFT_CHANGES), AIRCRAFT_CHANGES.reason_column)
+    valid = kept(valid_rows(silver.tagged_from(std, AIRCRAFT_CHANGES), AIRCRAFT_CHANGES.reason_column))
     merge_rows(valid, f"{root}/changes", AIRCRAFT_CHANGES.key, AIRCRAFT_CHANGES.survivor_order, part, {f"{root}/history": history})
 
 

@@ -44,6 +44,16 @@ def test_merge_moves_rows_between_partitions_and_rewrites_no_others(spark, tmp_p
     assert {r.id for r in merge.touched_partitions(came, path, "id").collect()} == {"c"}
 
 
+def test_only_rows_of_repeated_keys_are_compared(spark, tmp_path, monkeypatch):
+    compared = []
+    settle = merge.deduplicate
+    monkeypatch.setattr(merge, "deduplicate", lambda rows, *by: compared.append(sorted(r.id for r in rows.collect())) or settle(rows, *by))
+    for rows in ([("a", 1, "x"), ("b", 1, "x"), ("b", 2, "x")], [("a", 0, "x"), ("c", 1, "x"), ("d", 1, "y")]):
+        merge.merge_rows(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "rows"), "id", ["rank"], F.col("place"))
+    assert compared == [["b", "b"], ["a", "a"]]
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "rows")).drop("part").collect()} == {("a", 0, "x"), ("b", 1, "x"), ("c", 1, "x"), ("d", 1, "y")}
+
+
 def test_a_days_merge_opens_a_small_share_of_the_table(spark, tables, tmp_path):
     configure(spark)
     flights = silver.standardized(spark, os.path.join(tables, "odd"), FLIGHTS)
